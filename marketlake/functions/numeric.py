@@ -12,13 +12,18 @@ def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def money_cents(c: str | Column) -> Column:
+def _q(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def money_cents(c: str | Column, sql_type: str = "decimal(10,2)") -> Column:
     """Double to decimal(10,2), half away from zero; NULL when it does not fit.
 
     The double is read in its shortest round-trip decimal form before rounding.
     """
-    c = _col(c)
-    return F.when(~F.isnan(c), c.try_cast("decimal(10,2)"))
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN NOT isnan({_q(c)}) THEN try_cast({_q(c)} AS {sql_type}) END")
+    return F.when(~F.isnan(c), c.try_cast(sql_type))
 
 
 def whole_units(c: str | Column, sql_type: str = "smallint") -> Column:
@@ -27,13 +32,15 @@ def whole_units(c: str | Column, sql_type: str = "smallint") -> Column:
     NULL stays NULL; a value outside the type's range (or NaN) becomes NULL, which
     a validity check turns into a quarantine.
     """
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN NOT isnan({_q(c)}) THEN try_cast(round({_q(c)}, 0) AS {sql_type}) END")
     return F.when(~F.isnan(c), F.round(c, 0).try_cast(sql_type))
 
 
 def measure_to_int(c: str | Column) -> Column:
     """NULL or NaN to 0; else truncate toward zero; outside int range gives NULL."""
-    c = _col(c)
+    if isinstance(c, str):
+        return F.expr(f"CASE WHEN {_q(c)} IS NULL OR isnan({_q(c)}) THEN 0 ELSE try_cast({_q(c)} AS int) END")
     return F.when(c.isNull() | F.isnan(c), F.lit(0)).otherwise(c.try_cast("int"))
 
 
@@ -57,14 +64,31 @@ def decimal_text(c: str | Column) -> Column:
     least one fractional digit ('40.9', '1000000000.0'); others fall back to
     Spark's notation.
     """
-    c = _col(c)
+    if not isinstance(c, str):
+        return _decimal_text_col(c)
+    return F.expr(decimal_text_sql(_q(c)))
+
+
+def decimal_text_sql(v: str) -> str:
+    plain = f"regexp_replace(cast(try_cast({v} AS decimal(38,18)) AS string), '0+$', '')"
+    return (
+        f"CASE WHEN {v} IS NULL THEN NULL WHEN isnan({v}) THEN 'nan' "
+        f"WHEN {v} = double('inf') THEN 'inf' WHEN {v} = double('-inf') THEN '-inf' "
+        f"WHEN {v} = 0 THEN '0.0' "
+        f"WHEN abs({v}) >= 1e-4 AND abs({v}) < 1e16 THEN "
+        f"CASE WHEN endswith({plain}, '.') THEN concat({plain}, '0') ELSE {plain} END "
+        f"ELSE cast({v} AS string) END"
+    )
+
+
+def _decimal_text_col(c: Column) -> Column:
     plain = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"0+$", "")
     plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
     return (
         F.when(F.isnan(c), F.lit("nan"))
         .when(c == float("inf"), F.lit("inf"))
         .when(c == float("-inf"), F.lit("-inf"))
-        .when(c == 0, F.when(F.signum(F.lit(1.0) / c) < 0, F.lit("-0.0")).otherwise(F.lit("0.0")))
+        .when(c == 0, F.lit("0.0"))
         .when((F.abs(c) >= 1e-4) & (F.abs(c) < 1e16), plain)
         .otherwise(c.cast("string"))
     )

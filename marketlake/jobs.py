@@ -58,3 +58,259 @@ def sellers_within_radius(spark: SparkSession, src_dir: str) -> DataFrame:
 
 def sellers_within_radius_boxed(spark: SparkSession, src_dir: str) -> DataFrame:
     return reports.sellers_within_radius_boxed(_wh(spark, src_dir))
+
+
+# Cleaning views over raw extracts -------------------------------------------
+
+def _raw(spark: SparkSession, src_dir: str, table: str) -> DataFrame:
+    from marketlake.sources.extracts import read_extract
+
+    return read_extract(spark, src_dir, table, with_seq=False)
+
+
+def null_normalize(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import cleaning
+
+    return cleaning.null_normalize_reviews(_raw(spark, src_dir, "reviews"))
+
+
+def zip_pad_normalize(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import cleaning
+
+    return cleaning.zip_pad_normalize(*[_raw(spark, src_dir, t) for t in ("sellers", "customers", "geolocation")])
+
+
+def product_measure_fill(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import cleaning
+
+    return cleaning.product_measure_fill(_raw(spark, src_dir, "products"))
+
+
+def city_name_variants(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import cleaning
+
+    return cleaning.city_name_variants(*[_raw(spark, src_dir, t) for t in ("sellers", "customers", "geolocation")])
+
+
+# Integrity ----------------------------------------------------------------
+
+def check_primary_key(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.model import PRIMARY_KEYS
+    from marketlake.plans import integrity
+
+    return integrity.check_primary_key({t: _raw(spark, src_dir, t) for t in PRIMARY_KEYS})
+
+
+def check_unique(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import integrity
+
+    return integrity.check_unique(_raw(spark, src_dir, "customers"))
+
+
+def check_foreign_keys(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import integrity
+
+    return integrity.check_foreign_keys(_wh(spark, src_dir))
+
+
+def check_non_negative(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import integrity
+
+    return integrity.check_non_negative(_wh(spark, src_dir))
+
+
+def check_range(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import integrity
+
+    return integrity.check_range(_wh(spark, src_dir))
+
+
+def integrity_report(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import integrity
+
+    return integrity.integrity_report(_wh(spark, src_dir))
+
+
+def orphan_breakdown(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import integrity
+
+    return integrity.orphan_breakdown(_wh(spark, src_dir).annotated)
+
+
+def key_inventory(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import integrity
+
+    wh = _wh(spark, src_dir)
+    return integrity.key_inventory(wh.annotated, wh)
+
+
+def customer_dangling_orders(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import integrity
+
+    return integrity.customer_dangling_orders(_wh(spark, src_dir))
+
+
+def quarantine_summary(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import integrity
+
+    return integrity.quarantine_summary(_wh(spark, src_dir).annotated)
+
+
+# Analytic views -----------------------------------------------------------
+
+def order_delivery_durations(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.order_delivery_durations(_wh(spark, src_dir))
+
+
+def order_value_totals(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.order_value_totals(_wh(spark, src_dir))
+
+
+def payment_reconciliation(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.payment_reconciliation(*[_raw(spark, src_dir, t) for t in ("orders", "order_items", "payments")])
+
+
+def unpaid_orders(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.unpaid_orders(_wh(spark, src_dir))
+
+
+def review_item_fanout(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.review_item_fanout(_wh(spark, src_dir))
+
+
+def seller_monthly_revenue(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.seller_monthly_revenue(_wh(spark, src_dir))
+
+
+def category_revenue_translated(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.category_revenue_translated(_wh(spark, src_dir))
+
+
+def payment_type_mix(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.payment_type_mix(_wh(spark, src_dir))
+
+
+def review_score_distribution(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.review_score_distribution(_wh(spark, src_dir))
+
+
+def order_status_by_month(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.order_status_by_month(_wh(spark, src_dir))
+
+
+def item_shipping_distance(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.item_shipping_distance(_wh(spark, src_dir))
+
+
+def seller_scorecard(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.seller_scorecard(_wh(spark, src_dir))
+
+
+def state_flow_matrix(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.state_flow_matrix(_wh(spark, src_dir))
+
+
+def customer_repeat_purchase(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.customer_repeat_purchase(_wh(spark, src_dir))
+
+
+def freight_share_by_state(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.freight_share_by_state(_wh(spark, src_dir))
+
+
+def geolocation_outliers(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.geolocation_outliers(_wh(spark, src_dir))
+
+
+def seller_location_coverage(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.seller_location_coverage(_wh(spark, src_dir))
+
+
+def monthly_kpis(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.monthly_kpis(_wh(spark, src_dir))
+
+
+def review_response_time(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.review_response_time(_wh(spark, src_dir))
+
+
+def top_products_by_month(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.top_products_by_month(_wh(spark, src_dir))
+
+
+def top_sellers_by_state(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.top_sellers_by_state(_wh(spark, src_dir))
+
+
+# Approximate and sampled views ---------------------------------------------
+
+def approx_distinct_buyers(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import approx
+
+    return approx.approx_distinct_buyers(_wh(spark, src_dir))
+
+
+def approx_delivery_quantiles(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import approx
+
+    return approx.approx_delivery_quantiles(_wh(spark, src_dir))
+
+
+def approx_price_quantiles_by_category(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import approx
+
+    return approx.approx_price_quantiles_by_category(_wh(spark, src_dir))
+
+
+def approx_top_sellers(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import approx
+
+    return approx.approx_top_sellers(_wh(spark, src_dir))
+
+
+def sample_orders_by_state(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import approx
+
+    return approx.sample_orders_by_state(_wh(spark, src_dir))

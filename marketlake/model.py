@@ -106,6 +106,27 @@ SCHEMAS: dict[str, tuple[tuple[str, str], ...]] = {
     ),
 }
 
+# Column types of the raw extracts as they arrive (before cleaning).
+RAW_SCHEMAS: dict[str, str] = {
+    "categories": "product_category_name string, product_category_name_english string",
+    "sellers": "seller_id string, seller_zip_code_prefix string, seller_city string, seller_state string",
+    "customers": "customer_id string, customer_unique_id string, customer_zip_code_prefix string, "
+                 "customer_city string, customer_state string",
+    "geolocation": "geolocation_zip_code_prefix string, geolocation_lat double, geolocation_lng double, "
+                   "geolocation_city string, geolocation_state string",
+    "products": "product_id string, product_category_name string, "
+                + ", ".join(f"{m} double" for m in PRODUCT_MEASURES),
+    "orders": "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp_ntz, "
+              "order_approved_at timestamp_ntz, order_delivered_carrier_date timestamp_ntz, "
+              "order_delivered_customer_date timestamp_ntz, order_estimated_delivery_date timestamp_ntz",
+    "order_items": "order_id string, order_item_id int, product_id string, seller_id string, "
+                   "shipping_limit_date timestamp_ntz, price double, freight_value double",
+    "payments": "order_id string, payment_sequential int, payment_type string, payment_installments int, "
+                "payment_value double",
+    "reviews": "review_id string, order_id string, review_score int, review_comment_title string, "
+               "review_comment_message string, review_creation_date timestamp_ntz, review_answer_timestamp timestamp_ntz",
+}
+
 PRIMARY_KEYS: dict[str, tuple[str, ...]] = {
     "categories": ("product_category_name",),
     "sellers": ("seller_id",),

@@ -28,13 +28,15 @@ from marketlake.functions import (
     money_cents,
     null_if_missing,
     whole_units,
-    zip_pad,
 )
+from marketlake.functions.text import padded_prefix
 from marketlake.model import (
     MISSING_TOKENS,
     PREFIX_COLUMN,
     PRIMARY_KEYS,
     PRODUCT_MEASURES,
+    SCHEMAS,
+    TABLES,
     TEXT_LIMITS,
     column_names,
 )
@@ -47,33 +49,21 @@ MISSING = "_missing"
 LOADED, BLANK, ORPHAN, DUPLICATE, INVALID = "loaded", "blank", "orphan", "duplicate", "invalid"
 FATES = (BLANK, ORPHAN, DUPLICATE, INVALID, LOADED)
 META = (SEQ, FATE, MISSING, PROBLEMS)
+PROBLEM_TYPE = "array<struct<column:string,value:string>>"
 
 
 def _problem(cond: Column, column: str, raw_text: Column) -> Column:
     return F.when(cond, F.struct(F.lit(column).alias("column"), raw_text.alias("value")))
 
 
-def _problems(*items: Column) -> Column:
-    return F.array_compact(F.array(*items)) if items else F.array().cast("array<struct<column:string,value:string>>")
+def _problems(items: list[Column]) -> Column:
+    if not items:
+        return F.lit(None).cast(PROBLEM_TYPE)
+    return F.array_compact(F.array(*items))
 
 
-def _too_long(table: str, col: str) -> Column:
-    return F.length(F.col(col)) > TEXT_LIMITS[table][col]
-
-
-def _text_problems(table: str, raw: Mapping[str, Column]) -> list[Column]:
-    """Length problems for the table's limited text columns (cleaned value, raw text)."""
-    return [_problem(_too_long(table, c), c, raw[c]) for c in TEXT_LIMITS.get(table, {})]
-
-
-def _finish(df: DataFrame, table: str) -> DataFrame:
-    """Stored columns in order, then the annotation columns."""
-    cols = column_names(table)
-    if MISSING not in df.columns:
-        df = df.withColumn(MISSING, F.lit(None).cast("string"))
-    if SEQ not in df.columns:
-        df = df.withColumn(SEQ, F.lit(None).cast("struct<file:string,row:bigint>"))
-    return df.select(*cols, *META)
+def _has_problem() -> Column:
+    return F.coalesce(F.size(PROBLEMS) > 0, F.lit(False))
 
 
 def _fate(*steps: tuple[Column, str]) -> Column:
@@ -83,162 +73,141 @@ def _fate(*steps: tuple[Column, str]) -> Column:
     return expr.otherwise(F.lit(LOADED))
 
 
-def _tokens_to_null(df: DataFrame, columns) -> DataFrame:
-    return df.select(*[null_if_missing(c).alias(c) if c in columns else F.col(c) for c in df.columns])
+def _finish(df: DataFrame, table: str, fate: Column, missing: Column | None = None) -> DataFrame:
+    """Stored columns in order, then the annotation columns."""
+    seq = F.col(SEQ) if SEQ in df.columns else F.lit(None).cast("struct<file:string,row:bigint>")
+    miss = missing if missing is not None else F.lit(None).cast("string")
+    return df.select(*column_names(table), seq.alias(SEQ), fate.alias(FATE), miss.alias(MISSING), F.col(PROBLEMS))
 
 
-def _located(raw: DataFrame, table: str) -> DataFrame:
-    """Shared rules of sellers, customers and geolocation: tokens, padded prefix, lengths."""
-    prefix = PREFIX_COLUMN[table]
-    text_cols = [c for c, t in _schema(table) if t == "string"]
-    df = raw.withColumn("_raw_prefix", F.col(prefix))
-    for c in TEXT_LIMITS[table]:
-        df = df.withColumn(f"_raw_{c}", F.col(c))
-    df = _tokens_to_null(df, text_cols)
-    df = df.withColumn(prefix, zip_pad(F.col(prefix)))
-    problems = [_problem(F.col(prefix).isNotNull() & ~is_valid_prefix(F.col(prefix)), prefix, F.col("_raw_prefix"))]
-    problems += _text_problems(table, {c: F.col(f"_raw_{c}") for c in TEXT_LIMITS[table]})
-    return df.withColumn(PROBLEMS, _problems(*problems))
+def _length_problems(table: str) -> list[Column]:
+    """Problems for text longer than its limit; reported with the raw value.
+
+    A missing token is never longer than any limit, so the raw length decides.
+    """
+    return [_problem(F.length(c) > n, c, F.col(c)) for c, n in TEXT_LIMITS.get(table, {}).items()]
 
 
-def _schema(table: str):
-    from marketlake.model import SCHEMAS
+def _cleaned(raw: DataFrame, table: str, token_cols, extra: dict[str, Column] | None = None,
+             problems: list[Column] | None = None) -> DataFrame:
+    """One projection: tokens to NULL in ``token_cols``, typed replacements in ``extra``, and the problem list.
 
-    return SCHEMAS[table]
+    Every expression reads the raw columns, so problems report raw values.
+    """
+    extra = extra or {}
+    out = []
+    for c in raw.columns:
+        if c in extra:
+            out.append(extra[c].alias(c))
+        elif c in token_cols:
+            out.append(null_if_missing(c).alias(c))
+        else:
+            out.append(F.col(c))
+    probs = _length_problems(table) + (problems or [])
+    return raw.select(*out, _problems(probs).alias(PROBLEMS))
+
+
+def _located(raw: DataFrame, table: str) -> DataFrame:
+    """Sellers, customers, geolocation: tokens to NULL, padded prefix, prefix and length checks."""
+    prefix = PREFIX_COLUMN[table]
+    text_cols = [c for c, t in SCHEMAS[table] if t == "string"]
+    padded = padded_prefix(prefix)
+    bad_prefix = _problem(padded.isNotNull() & ~is_valid_prefix(padded), prefix, F.col(prefix))
+    return _cleaned(raw, table, text_cols, {prefix: padded}, [bad_prefix])
 
 
 def annotate_categories(raw: DataFrame) -> DataFrame:
     """Category lookup: missing tokens to NULL, names up to 64 characters."""
-    cols = column_names("categories")
-    df = raw
-    for c in cols:
-        df = df.withColumn(f"_raw_{c}", F.col(c))
-    df = _tokens_to_null(df, cols)
-    df = df.withColumn(PROBLEMS, _problems(*_text_problems("categories", {c: F.col(f"_raw_{c}") for c in cols})))
-    df = df.withColumn(FATE, _fate((F.size(PROBLEMS) > 0, INVALID)))
-    return _finish(df, "categories")
+    df = _cleaned(raw, "categories", column_names("categories"))
+    return _finish(df, "categories", _fate((_has_problem(), INVALID)))
 
 
 def annotate_sellers(raw: DataFrame) -> DataFrame:
     """Sellers: padded prefix, missing tokens to NULL, city and state lengths."""
-    df = _located(raw, "sellers")
-    df = df.withColumn(FATE, _fate((F.size(PROBLEMS) > 0, INVALID)))
-    return _finish(df, "sellers")
+    return _finish(_located(raw, "sellers"), "sellers", _fate((_has_problem(), INVALID)))
 
 
 def annotate_customers(raw: DataFrame) -> DataFrame:
     """Customers: as sellers, then only the first valid record per person in file order."""
-    df = _located(raw, "customers")
-    valid = F.size(PROBLEMS) == 0
-    df = mark_first(df, "customer_unique_id", SEQ, valid)
-    df = df.withColumn(FATE, _fate((~valid, INVALID), (F.col("_first") == F.lit(False), DUPLICATE)))
-    return _finish(df, "customers")
-
-
-def offered_customer_keys(customers_annotated: DataFrame) -> DataFrame:
-    """customer_id of every valid customer record, kept or deduplicated."""
-    return customers_annotated.filter(F.col(FATE) != INVALID).select("customer_id")
+    df = mark_first(_located(raw, "customers"), "customer_unique_id", SEQ, ~_has_problem())
+    return _finish(df, "customers", _fate((_has_problem(), INVALID), (F.col("_first") == F.lit(False), DUPLICATE)))
 
 
 def valid_customer_records(customers_annotated: DataFrame) -> DataFrame:
-    """Every valid customer record (kept or deduplicated): maps customer_id to its person."""
+    """Every valid customer record (kept or deduplicated): maps customer_id to its person.
+
+    Its customer_id column is the set of keys offered to the orders load.
+    """
     return customers_annotated.filter(F.col(FATE) != INVALID).select(*column_names("customers"))
 
 
 def annotate_geolocation(raw: DataFrame) -> DataFrame:
     """Location samples: padded prefix, tokens, lengths; coordinates and repeats kept."""
-    df = _located(raw, "geolocation")
-    df = df.withColumn(FATE, _fate((F.size(PROBLEMS) > 0, INVALID)))
-    return _finish(df, "geolocation")
+    return _finish(_located(raw, "geolocation"), "geolocation", _fate((_has_problem(), INVALID)))
 
 
 def annotate_products(raw: DataFrame, categories: DataFrame) -> DataFrame:
     """Products: blank categories, unknown categories, then measures that do not fit int."""
+    measures = {m: measure_to_int(m) for m in PRODUCT_MEASURES}
+    problems = [_problem(measures[m].isNull(), m, decimal_text(m)) for m in PRODUCT_MEASURES]
+    df = _cleaned(raw, "products", (), measures, problems)
+    df = flag_parent(df, "product_category_name", categories, "product_category_name", "_has_category")
     cat = F.col("product_category_name")
     blank = cat.isNull() | cat.isin(list(MISSING_TOKENS))
-    df = flag_parent(raw, "product_category_name", categories, "product_category_name", "_has_category")
-    problems = []
-    for m in PRODUCT_MEASURES:
-        src = F.col(m)
-        df = df.withColumn(f"_raw_{m}", src).withColumn(m, measure_to_int(src))
-        problems.append(_problem(F.col(m).isNull(), m, decimal_text(F.col(f"_raw_{m}"))))
-    df = df.withColumn(PROBLEMS, _problems(*problems))
-    df = df.withColumn(MISSING, F.when(~blank & ~F.col("_has_category"), F.lit("category")))
-    df = df.withColumn(FATE, _fate((blank, BLANK), (~F.col("_has_category"), ORPHAN), (F.size(PROBLEMS) > 0, INVALID)))
-    return _finish(df, "products")
-
-
-def annotate_orders(raw: DataFrame, offered_customers: DataFrame) -> DataFrame:
+    fate = _fate((blank, BLANK), (~F.col("_has_category"), ORPHAN), (_has_problem(), INVALID))
+    return _finish(df, "products", fate, F.when(~blank & ~F.col("_has_category"), F.lit("category")))
+
+
+def annotate_orders(raw: DataFrame, customer_records: DataFrame) -> DataFrame:
     """Orders: tokens to NULL, orders of customers never offered dropped, status length."""
-    text_cols = ["order_id", "customer_id", "order_status"]
-    df = raw.withColumn("_raw_order_status", F.col("order_status"))
-    df = _tokens_to_null(df, text_cols)
-    df = flag_parent(df, "customer_id", offered_customers, "customer_id", "_has_customer")
-    df = df.withColumn(PROBLEMS, _problems(*_text_problems("orders", {"order_status": F.col("_raw_order_status")})))
-    df = df.withColumn(MISSING, F.when(~F.col("_has_customer"), F.lit("customer")))
-    df = df.withColumn(FATE, _fate((~F.col("_has_customer"), ORPHAN), (F.size(PROBLEMS) > 0, INVALID)))
-    return _finish(df, "orders")
+    df = _cleaned(raw, "orders", ("order_id", "customer_id", "order_status"))
+    df = flag_parent(df, "customer_id", customer_records, "customer_id", "_has_customer")
+    fate = _fate((~F.col("_has_customer"), ORPHAN), (_has_problem(), INVALID))
+    return _finish(df, "orders", fate, F.when(~F.col("_has_customer"), F.lit("customer")))
 
 
 def annotate_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
     """Items: need a loaded order, product and seller; money as exact cents."""
-    df = flag_parent(raw, "order_id", orders, "order_id", "_has_order")
+    typed = {"price": money_cents("price"), "freight_value": money_cents("freight_value"),
+             "order_item_id": F.col("order_item_id").try_cast("smallint")}
+    problems = [_problem(F.col(m).isNotNull() & typed[m].isNull(), m, decimal_text(m)) for m in ("price", "freight_value")]
+    problems.append(_problem(F.col("order_item_id").isNotNull() & typed["order_item_id"].isNull(), "order_item_id",
+                             F.col("order_item_id").cast("string")))
+    df = _cleaned(raw, "order_items", (), typed, problems)
+    df = flag_parent(df, "order_id", orders, "order_id", "_has_order")
     df = flag_parent(df, "product_id", products, "product_id", "_has_product")
     df = flag_parent(df, "seller_id", sellers, "seller_id", "_has_seller")
-    missing = F.concat_ws(
-        "+",
-        F.when(~F.col("_has_order"), F.lit("order")),
-        F.when(~F.col("_has_product"), F.lit("product")),
-        F.when(~F.col("_has_seller"), F.lit("seller")),
-    )
     orphan = ~(F.col("_has_order") & F.col("_has_product") & F.col("_has_seller"))
-    df = df.withColumn(MISSING, F.when(orphan, missing))
-    problems = []
-    for m in ("price", "freight_value"):
-        src = F.col(m)
-        df = df.withColumn(f"_raw_{m}", src).withColumn(m, money_cents(src))
-        problems.append(_problem(F.col(f"_raw_{m}").isNotNull() & F.col(m).isNull(), m, decimal_text(F.col(f"_raw_{m}"))))
-    df = df.withColumn("_raw_item", F.col("order_item_id")).withColumn("order_item_id", F.col("order_item_id").try_cast("smallint"))
-    problems.append(_problem(F.col("_raw_item").isNotNull() & F.col("order_item_id").isNull(), "order_item_id", F.col("_raw_item").cast("string")))
-    df = df.withColumn(PROBLEMS, _problems(*problems))
-    df = df.withColumn(FATE, _fate((orphan, ORPHAN), (F.size(PROBLEMS) > 0, INVALID)))
-    return _finish(df, "order_items")
+    missing = F.concat_ws("+", F.when(~F.col("_has_order"), F.lit("order")), F.when(~F.col("_has_product"), F.lit("product")),
+                          F.when(~F.col("_has_seller"), F.lit("seller")))
+    return _finish(df, "order_items", _fate((orphan, ORPHAN), (_has_problem(), INVALID)), F.when(orphan, missing))
 
 
 def annotate_payments(raw: DataFrame, orders: DataFrame) -> DataFrame:
     """Payments: need a loaded order; amounts rounded to whole units that fit smallint."""
-    df = raw.withColumn("_raw_payment_type", F.col("payment_type"))
-    df = _tokens_to_null(df, ["order_id", "payment_type"])
-    df = flag_parent(df, "order_id", orders, "order_id", "_has_order")
-    problems = _text_problems("payments", {"payment_type": F.col("_raw_payment_type")})
-    df = df.withColumn("_raw_value", F.col("payment_value")).withColumn("payment_value", whole_units(F.col("payment_value")))
-    problems.append(_problem(F.col("_raw_value").isNotNull() & F.col("payment_value").isNull(), "payment_value", decimal_text(F.col("_raw_value"))))
+    typed = {"payment_value": whole_units("payment_value"),
+             "payment_installments": F.col("payment_installments").try_cast("smallint"),
+             "payment_sequential": F.col("payment_sequential").try_cast("smallint")}
+    problems = [_problem(F.col("payment_value").isNotNull() & typed["payment_value"].isNull(), "payment_value",
+                         decimal_text("payment_value"))]
     for c in ("payment_installments", "payment_sequential"):
-        df = df.withColumn(f"_raw_{c}", F.col(c)).withColumn(c, F.col(c).try_cast("smallint"))
-        problems.append(_problem(F.col(f"_raw_{c}").isNotNull() & F.col(c).isNull(), c, F.col(f"_raw_{c}").cast("string")))
-    df = df.withColumn(PROBLEMS, _problems(*problems))
-    df = df.withColumn(MISSING, F.when(~F.col("_has_order"), F.lit("order")))
-    df = df.withColumn(FATE, _fate((~F.col("_has_order"), ORPHAN), (F.size(PROBLEMS) > 0, INVALID)))
-    return _finish(df, "payments")
+        problems.append(_problem(F.col(c).isNotNull() & typed[c].isNull(), c, F.col(c).cast("string")))
+    df = _cleaned(raw, "payments", ("order_id", "payment_type"), typed, problems)
+    df = flag_parent(df, "order_id", orders, "order_id", "_has_order")
+    fate = _fate((~F.col("_has_order"), ORPHAN), (_has_problem(), INVALID))
+    return _finish(df, "payments", fate, F.when(~F.col("_has_order"), F.lit("order")))
 
 
 def annotate_reviews(raw: DataFrame, orders: DataFrame) -> DataFrame:
     """Reviews: need a loaded order; then first row per review id in file order; title length."""
-    text_cols = ["review_id", "order_id", "review_comment_title", "review_comment_message"]
-    df = raw.withColumn("_raw_review_comment_title", F.col("review_comment_title"))
-    df = _tokens_to_null(df, text_cols)
+    typed = {"review_score": F.col("review_score").try_cast("smallint")}
+    problems = [_problem(F.col("review_score").isNotNull() & typed["review_score"].isNull(), "review_score",
+                         F.col("review_score").cast("string"))]
+    df = _cleaned(raw, "reviews", ("review_id", "order_id", "review_comment_title", "review_comment_message"), typed, problems)
     df = flag_parent(df, "order_id", orders, "order_id", "_has_order")
     df = mark_first(df, "review_id", SEQ, F.col("_has_order"))
-    problems = _text_problems("reviews", {"review_comment_title": F.col("_raw_review_comment_title")})
-    df = df.withColumn("_raw_score", F.col("review_score")).withColumn("review_score", F.col("review_score").try_cast("smallint"))
-    problems.append(_problem(F.col("_raw_score").isNotNull() & F.col("review_score").isNull(), "review_score", F.col("_raw_score").cast("string")))
-    df = df.withColumn(PROBLEMS, _problems(*problems))
-    df = df.withColumn(MISSING, F.when(~F.col("_has_order"), F.lit("order")))
-    df = df.withColumn(
-        FATE,
-        _fate((~F.col("_has_order"), ORPHAN), (F.col("_first") == F.lit(False), DUPLICATE), (F.size(PROBLEMS) > 0, INVALID)),
-    )
-    return _finish(df, "reviews")
+    fate = _fate((~F.col("_has_order"), ORPHAN), (F.col("_first") == F.lit(False), DUPLICATE), (_has_problem(), INVALID))
+    return _finish(df, "reviews", fate, F.when(~F.col("_has_order"), F.lit("order")))
 
 
 def stored(annotated: DataFrame, table: str) -> DataFrame:
@@ -261,7 +230,7 @@ def annotate_table(table: str, raw: Mapping[str, DataFrame], parents: Mapping[st
     """Annotated plan of one table.
 
     ``parents`` holds the loaded parent tables this table checks against, plus
-    ``customer_records`` (valid customer records) for orders.
+    ``customer_records`` (valid customer records, the offered keys) for orders.
     """
     r = raw[table]
     if table == "categories":
@@ -287,8 +256,6 @@ def annotate_table(table: str, raw: Mapping[str, DataFrame], parents: Mapping[st
 
 def annotate_all(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Annotated plans of all nine tables, each child matched against its parents' loaded rows."""
-    from marketlake.model import TABLES
-
     ann: dict[str, DataFrame] = {}
     parents: dict[str, DataFrame] = {}
     for t in TABLES:
@@ -302,7 +269,10 @@ def annotate_all(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 def audit_row(annotated: DataFrame) -> list[Column]:
     """Aggregates of one annotated table: rows read and rows per fate."""
     f = F.col(FATE)
-    return [F.count(F.lit(1)).alias("rows_read")] + [F.count_if(f == x).alias(x if x != ORPHAN else "orphans") for x in (BLANK, ORPHAN)] + [
+    return [
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(f == BLANK).alias("blank"),
+        F.count_if(f == ORPHAN).alias("orphans"),
         F.count_if(f == DUPLICATE).alias("duplicates"),
         F.count_if(f == INVALID).alias("invalid"),
         F.count_if(f == LOADED).alias("loaded"),

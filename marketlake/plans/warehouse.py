@@ -40,25 +40,68 @@ def _schema_of(table: str) -> str:
     return ddl("customers" if table == CUSTOMER_RECORDS else table)
 
 
+class _LazyAnnotations(Mapping):
+    """Annotated load plans built on first use, each child after its parents."""
+
+    _PARENTS = {
+        "products": ("categories",), "orders": ("customers",),
+        "order_items": ("orders", "products", "sellers"), "payments": ("orders",), "reviews": ("orders",),
+    }
+
+    def __init__(self, raw: Mapping[str, DataFrame]):
+        self._raw = raw
+        self._ann: dict[str, DataFrame] = {}
+        self._stored: dict[str, DataFrame] = {}
+
+    def stored(self, t: str) -> DataFrame:
+        if t not in self._stored:
+            if t == CUSTOMER_RECORDS:
+                self._stored[t] = L.valid_customer_records(self["customers"])
+            else:
+                self._stored[t] = L.stored(self[t], t)
+        return self._stored[t]
+
+    def __getitem__(self, t: str) -> DataFrame:
+        if t not in self._ann:
+            parents = {}
+            for p in self._PARENTS.get(t, ()):
+                if p == "customers":
+                    parents[CUSTOMER_RECORDS] = self.stored(CUSTOMER_RECORDS)
+                else:
+                    parents[p] = self.stored(p)
+            self._ann[t] = L.annotate_table(t, self._raw, parents)
+        return self._ann[t]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(TABLES)
+
+    def __len__(self) -> int:
+        return len(TABLES)
+
+
 class Warehouse(Mapping):
     """Mapping of stored table name to DataFrame, plus load annotations when built from extracts."""
 
-    def __init__(self, spark: SparkSession, tables: dict[str, DataFrame], annotated: dict[str, DataFrame] | None = None,
+    def __init__(self, spark: SparkSession, tables: Mapping[str, DataFrame], annotated: Mapping[str, DataFrame] | None = None,
                  root: str | None = None, manifest: dict | None = None):
         self.spark = spark
         self._tables = tables
-        self.annotated = annotated or {}
+        self.annotated = annotated if annotated is not None else {}
         self.root = root
         self.manifest = manifest or {}
 
     def __getitem__(self, name: str) -> DataFrame:
+        if isinstance(self._tables, dict) and name in self._tables:
+            return self._tables[name]
+        if isinstance(self.annotated, _LazyAnnotations):
+            return self.annotated.stored(name)
         return self._tables[name]
 
     def __iter__(self) -> Iterator[str]:
-        return iter(self._tables)
+        return iter(STORED)
 
     def __len__(self) -> int:
-        return len(self._tables)
+        return len(STORED)
 
     @property
     def customer_records(self) -> DataFrame:
@@ -66,15 +109,17 @@ class Warehouse(Mapping):
 
     def replace(self, **tables: DataFrame) -> "Warehouse":
         """A copy with some tables swapped for new DataFrames."""
-        return Warehouse(self.spark, {**self._tables, **tables}, self.annotated, self.root, self.manifest)
+        current = {t: self[t] for t in STORED}
+        return Warehouse(self.spark, {**current, **tables}, None, self.root, self.manifest)
 
     @classmethod
     def from_extracts(cls, spark: SparkSession, src_dir: str) -> "Warehouse":
-        """Loaded tables as lazy plans over the raw extracts (no writes, no key gate)."""
-        ann = L.annotate_all(read_extracts(spark, src_dir))
-        tables = {t: L.stored(ann[t], t) for t in TABLES}
-        tables[CUSTOMER_RECORDS] = L.valid_customer_records(ann["customers"])
-        return cls(spark, tables, ann)
+        """Loaded tables as lazy plans over the raw extracts (no writes, no key gate).
+
+        Only the tables a job touches (and their parents) are planned.
+        """
+        ann = _LazyAnnotations(_LazyRaw(spark, src_dir))
+        return cls(spark, {}, ann)
 
     @classmethod
     def read(cls, spark: SparkSession, root: str) -> "Warehouse":
@@ -86,6 +131,27 @@ class Warehouse(Mapping):
         return cls(spark, tables, root=root, manifest=manifest)
 
 
+class _LazyRaw(Mapping):
+    """Raw extracts read on first use."""
+
+    def __init__(self, spark: SparkSession, src_dir: str):
+        self._spark, self._src = spark, src_dir
+        self._dfs: dict[str, DataFrame] = {}
+
+    def __getitem__(self, t: str) -> DataFrame:
+        from marketlake.sources.extracts import read_extract
+
+        if t not in self._dfs:
+            self._dfs[t] = read_extract(self._spark, self._src, t)
+        return self._dfs[t]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(TABLES)
+
+    def __len__(self) -> int:
+        return len(TABLES)
+
+
 def _manifest_dir(root: str) -> str:
     return f"{root}/_manifests"
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.model import RAW_NAME, TABLES
+from marketlake.model import RAW_NAME, RAW_SCHEMAS, TABLES
 
 SEQ = "_seq"
 
@@ -22,8 +22,12 @@ def extract_path(src_dir: str, table: str) -> str:
 
 
 def read_extract(spark: SparkSession, src_dir: str, table: str, with_seq: bool = True) -> DataFrame:
-    """One raw extract as a DataFrame, optionally with its file-order position."""
-    df = spark.read.parquet(extract_path(src_dir, table))
+    """One raw extract with its declared raw schema, optionally with its file-order position.
+
+    Giving the schema avoids a footer-inference pass over the files.
+    """
+    stored_name = {v: k for k, v in RAW_NAME.items()}.get(table, table)
+    df = spark.read.schema(RAW_SCHEMAS[stored_name]).parquet(extract_path(src_dir, table))
     if with_seq:
         df = df.withColumn(SEQ, F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")))
     return df
