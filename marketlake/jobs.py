@@ -9,6 +9,7 @@ Report-style jobs build the loaded tables as lazy plans over the extracts
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlake.plans import reports
 from marketlake.plans.warehouse import Warehouse
@@ -314,3 +315,139 @@ def sample_orders_by_state(spark: SparkSession, src_dir: str) -> DataFrame:
     from marketlake.plans import approx
 
     return approx.sample_orders_by_state(_wh(spark, src_dir))
+
+
+# Loads and storage ----------------------------------------------------------
+
+def warehouse_root(spark: SparkSession, src_dir: str) -> str:
+    """The warehouse folder for one set of extracts under the session's work folder."""
+    from marketlake.plans.warehouse import source_fingerprint
+    from marketlake.session import work_root
+
+    return f"{work_root(spark)}/warehouse-{source_fingerprint(spark, src_dir)}"
+
+
+def stored_warehouse(spark: SparkSession, src_dir: str) -> Warehouse:
+    """Load the extracts once per work folder (resuming if stopped) and read the stored tables."""
+    from marketlake.plans.warehouse import load_all as _load_all
+
+    root = warehouse_root(spark, src_dir)
+    _load_all(spark, src_dir, root)
+    return Warehouse.read(spark, root)
+
+
+def load_all(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Load all nine extracts into a new warehouse folder and return the audit."""
+    from marketlake.plans.warehouse import load_all as _load_all
+    from marketlake.session import new_run_dir
+
+    return _load_all(spark, src_dir, new_run_dir(spark, "warehouse"))
+
+
+def load_categories(spark: SparkSession, src_dir: str) -> DataFrame:
+    return stored_warehouse(spark, src_dir)["categories"]
+
+
+def load_sellers(spark: SparkSession, src_dir: str) -> DataFrame:
+    return stored_warehouse(spark, src_dir)["sellers"]
+
+
+def load_customers(spark: SparkSession, src_dir: str) -> DataFrame:
+    return stored_warehouse(spark, src_dir)["customers"]
+
+
+def load_geolocation(spark: SparkSession, src_dir: str) -> DataFrame:
+    return stored_warehouse(spark, src_dir)["geolocation"]
+
+
+def load_products(spark: SparkSession, src_dir: str) -> DataFrame:
+    return stored_warehouse(spark, src_dir)["products"]
+
+
+def load_orders(spark: SparkSession, src_dir: str) -> DataFrame:
+    return stored_warehouse(spark, src_dir)["orders"]
+
+
+def load_order_items(spark: SparkSession, src_dir: str) -> DataFrame:
+    return stored_warehouse(spark, src_dir)["order_items"]
+
+
+def load_payments(spark: SparkSession, src_dir: str) -> DataFrame:
+    return stored_warehouse(spark, src_dir)["payments"]
+
+
+def load_reviews(spark: SparkSession, src_dir: str) -> DataFrame:
+    return stored_warehouse(spark, src_dir)["reviews"]
+
+
+def warehouse_rebuild(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Reload everything into a new version of the extracts' warehouse and return the audit."""
+    from marketlake.plans import storage
+
+    root = warehouse_root(spark, src_dir)
+    stored_warehouse(spark, src_dir)
+    return storage.warehouse_rebuild(spark, src_dir, root)
+
+
+def load_restart(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Stop a load part-way, resume it, and compare each table with an uninterrupted load."""
+    from marketlake.plans import storage
+    from marketlake.session import new_run_dir
+
+    return storage.load_restart(spark, src_dir, new_run_dir(spark, "restarted"), new_run_dir(spark, "uninterrupted"))
+
+
+def prefix_centroids(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Write the centroid table for reuse by distance reports and return it as stored."""
+    from marketlake.plans import insights
+    from marketlake.session import new_run_dir
+
+    path = f"{new_run_dir(spark, 'centroids')}/prefix_centroids"
+    insights.prefix_centroid_table(stored_warehouse(spark, src_dir)).write.parquet(path)
+    return spark.read.schema("zip_code_prefix string, lat double, lng double, samples bigint").parquet(path)
+
+
+def order_item_facts(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Write the wide item fact table partitioned by purchase month and return it as stored."""
+    from marketlake.plans import insights
+    from marketlake.session import new_run_dir
+
+    path = f"{new_run_dir(spark, 'facts')}/order_item_facts"
+    facts = insights.order_item_facts(stored_warehouse(spark, src_dir))
+    (facts.withColumn("purchase_month", F.trunc(F.to_date("order_purchase_timestamp"), "month"))
+     .repartition("purchase_month").write.partitionBy("purchase_month").parquet(path))
+    return spark.read.schema(facts.schema).parquet(path).select(*facts.columns)
+
+
+def layout_by_time(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Rewrite stored orders by purchase month and return the laid-out copy."""
+    from marketlake.plans import storage
+    from marketlake.session import new_run_dir
+
+    path = f"{new_run_dir(spark, 'orders_by_time')}/orders"
+    storage.write_orders_by_time(stored_warehouse(spark, src_dir)["orders"], path)
+    return storage.read_orders_by_time(spark, path)
+
+
+def layout_by_key(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Bucket items, payments and reviews alike by order id and return their counts."""
+    from marketlake.plans import storage
+    from marketlake.session import new_run_dir
+
+    return storage.layout_by_key(spark, stored_warehouse(spark, src_dir), new_run_dir(spark, "by_order"))
+
+
+def snapshot_export(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Copy every stored table to a time-stamped snapshot and return its manifest."""
+    from marketlake.plans import storage
+    from marketlake.session import new_run_dir
+
+    return storage.snapshot_export(spark, stored_warehouse(spark, src_dir), new_run_dir(spark, "snapshots"))
+
+
+def bi_extract(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Publish the seven BI tables to a separate target and return their row counts."""
+    from marketlake.plans import storage
+    from marketlake.session import new_run_dir
+
+    return storage.bi_extract(spark, stored_warehouse(spark, src_dir), new_run_dir(spark, "bi"))

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import json
+import uuid
 from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -127,7 +128,7 @@ class Warehouse(Mapping):
         manifest = current_manifest(spark, root)
         if manifest is None:
             raise FileNotFoundError(f"no warehouse at {root}")
-        tables = {t: spark.read.schema(_schema_of(t)).parquet(p) for t, p in manifest["tables"].items()}
+        tables = {t: read_table(spark, t, p) for t, p in manifest["tables"].items()}
         return cls(spark, tables, root=root, manifest=manifest)
 
 
@@ -152,6 +153,12 @@ class _LazyRaw(Mapping):
         return len(TABLES)
 
 
+def read_table(spark: SparkSession, table: str, paths) -> DataFrame:
+    """A stored table from one folder or a list of folders (appended batches)."""
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    return spark.read.schema(_schema_of(table)).parquet(*paths)
+
+
 def _manifest_dir(root: str) -> str:
     return f"{root}/_manifests"
 
@@ -165,13 +172,15 @@ def current_manifest(spark: SparkSession, root: str) -> dict | None:
     return json.loads(fs.read_text(spark, names[-1]))
 
 
-def publish(spark: SparkSession, root: str, tables: Mapping[str, str], note: str, audit: list | None = None) -> dict:
-    """Make ``tables`` (name -> path) current by adding the next numbered manifest.
+def publish(spark: SparkSession, root: str, tables: Mapping[str, object], note: str, audit: list | None = None,
+            replace: bool = False) -> dict:
+    """Make ``tables`` (name -> path or list of paths) current by adding the next numbered manifest.
 
-    Tables not named keep the paths of the current manifest.
+    Tables not named keep the paths of the current manifest, unless ``replace``
+    makes the new manifest list exactly ``tables``.
     """
     cur = current_manifest(spark, root)
-    merged = dict(cur["tables"]) if cur else {}
+    merged = dict(cur["tables"]) if cur and not replace else {}
     merged.update(tables)
     number = (cur["number"] + 1) if cur else 1
     manifest = {"number": number, "note": note, "tables": merged, "audit": audit,
@@ -194,6 +203,10 @@ def source_fingerprint(spark: SparkSession, src_dir: str) -> str:
     return h.hexdigest()[:16]
 
 
+def quarantine_paths(counts: list[dict]) -> dict[str, str]:
+    return {c["table_name"]: c["paths"]["_quarantine"] for c in counts}
+
+
 def audit_frame(spark: SparkSession, counts: list[dict]) -> DataFrame:
     rows = [tuple([c["table_name"]] + [int(c[k]) for k in AUDIT_COLUMNS[1:]]) for c in counts]
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
@@ -212,28 +225,34 @@ def load_into(spark: SparkSession, src_dir: str, version: str, stop_after: str |
     counts: list[dict] = []
     paths: dict[str, str] = {}
     for t in TABLES:
-        tdir = f"{version}/{t}"
         marker = f"{version}/_done/{t}.json"
         done = fs.read_text(spark, marker)
         if done is None:
+            # Each attempt writes to its own folder; only the attempt named in
+            # the finished marker is ever read, so a stopped attempt stays invisible.
+            attempt = uuid.uuid4().hex[:8]
+            tdir = f"{version}/{t}/attempt-{attempt}"
             ann = L.annotate_table(t, raw, parents)
-            obs = Observation(f"load_{t}")
-            L.stored(ann.observe(obs, *L.audit_row(ann)), t).write.mode("overwrite").parquet(tdir)
+            obs = Observation(f"load_{t}_{attempt}")
+            L.stored(ann.observe(obs, *L.audit_row(ann)), t).write.parquet(tdir)
             row = dict(obs.get)
-            L.quarantined(ann, t).write.mode("overwrite").parquet(f"{version}/_quarantine/{t}")
+            qdir = f"{version}/_quarantine/{t}/attempt-{attempt}"
+            L.quarantined(ann, t).write.parquet(qdir)
+            row["paths"] = {t: tdir, "_quarantine": qdir}
             if t == "customers":
-                L.valid_customer_records(ann).write.mode("overwrite").parquet(f"{version}/{CUSTOMER_RECORDS}")
+                cdir = f"{version}/{CUSTOMER_RECORDS}/attempt-{attempt}"
+                L.valid_customer_records(ann).write.parquet(cdir)
+                row["paths"][CUSTOMER_RECORDS] = cdir
             L.check_keys(t, spark.read.schema(ddl(t)).parquet(tdir))
             row["table_name"] = t
             fs.write_text(spark, marker, json.dumps(row))
         else:
             row = json.loads(done)
         counts.append(row)
-        paths[t] = tdir
-        parents[t] = spark.read.schema(ddl(t)).parquet(tdir)
-        if t == "customers":
-            paths[CUSTOMER_RECORDS] = f"{version}/{CUSTOMER_RECORDS}"
-            parents[CUSTOMER_RECORDS] = spark.read.schema(ddl("customers")).parquet(paths[CUSTOMER_RECORDS])
+        for name, p in row["paths"].items():
+            if name != "_quarantine":
+                paths[name] = p
+                parents[name] = spark.read.schema(_schema_of(name)).parquet(p)
         if stop_after == t:
             break
     return counts, paths
@@ -251,8 +270,8 @@ def load_all(spark: SparkSession, src_dir: str, root: str, fresh: bool = False)
     version = new_version(root, label) if fresh else f"{root}/{label}"
     counts, paths = load_into(spark, src_dir, version)
     cur = current_manifest(spark, root)
-    if fresh or cur is None or cur["tables"] != {**cur["tables"], **paths}:
-        publish(spark, root, paths, note=f"load_all {label}", audit=counts)
+    if fresh or cur is None or cur["tables"] != paths:
+        publish(spark, root, paths, note=f"load_all {label}", audit=counts, replace=True)
     return audit_frame(spark, counts)
 
 
