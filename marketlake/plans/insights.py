@@ -239,7 +239,8 @@ def geolocation_outliers(t: Tables, km: float = 100.0) -> DataFrame:
 def seller_location_coverage(t: Tables) -> DataFrame:
     """Stored sellers whose padded prefix has no location sample (NULL prefixes included)."""
     prefixes = t["geolocation"].select(F.col("geolocation_zip_code_prefix").alias("seller_zip_code_prefix")).distinct()
-    return t["sellers"].select("seller_id", "seller_zip_code_prefix").join(prefixes, "seller_zip_code_prefix", "left_anti")
+    sellers = t["sellers"].select("seller_id", "seller_zip_code_prefix")
+    return sellers.join(prefixes, "seller_zip_code_prefix", "left_anti").select("seller_id", "seller_zip_code_prefix")
 
 
 def monthly_kpis(t: Tables) -> DataFrame:
