@@ -451,3 +451,140 @@ def bi_extract(spark: SparkSession, src_dir: str) -> DataFrame:
     from marketlake.session import new_run_dir
 
     return storage.bi_extract(spark, stored_warehouse(spark, src_dir), new_run_dir(spark, "bi"))
+
+
+# Maintenance ------------------------------------------------------------------
+
+def delete_orders_cascade(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Purge canceled orders with their items, payments and reviews, as a new warehouse version."""
+    from marketlake.plans import maintenance
+    from marketlake.plans.warehouse import write_version
+    from marketlake.session import new_run_dir
+
+    wh = stored_warehouse(spark, src_dir)
+    doomed = wh["orders"].filter(F.col("order_status") == "canceled").select("order_id")
+    after = write_version(spark, wh, maintenance.delete_orders(wh, doomed), new_run_dir(spark, "purged"), "delete canceled orders")
+    return maintenance.change_counts(wh, {t: after[t] for t in ("orders", *maintenance.ORDER_CHILDREN)})
+
+
+def delete_restrict_check(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Try to delete sellers that have no location sample; list what blocks it (delete only if nothing does)."""
+    from marketlake.plans import insights, maintenance
+    from marketlake.plans.warehouse import write_version
+    from marketlake.session import new_run_dir
+
+    wh = stored_warehouse(spark, src_dir)
+    keys = insights.seller_location_coverage(wh).select("seller_id")
+    blockers, new_parent = maintenance.delete_restricted(wh, "sellers", keys)
+    if new_parent is not None:
+        write_version(spark, wh, {"sellers": new_parent}, new_run_dir(spark, "sellers_pruned"), "delete unlocated sellers")
+    return blockers
+
+
+def update_key_cascade(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Re-key orders bought before 2017 as legacy ids and carry the new ids into items, payments and reviews."""
+    from marketlake.plans import maintenance
+    from marketlake.plans.warehouse import write_version
+    from marketlake.session import new_run_dir
+
+    wh = stored_warehouse(spark, src_dir)
+    legacy = wh["orders"].filter(F.col("order_purchase_timestamp") < F.lit("2017-01-01 00:00:00").cast("timestamp_ntz"))
+    mapping = legacy.select(F.col("order_id").alias("old_key"), F.concat(F.lit("legacy-"), F.col("order_id")).alias("new_key"))
+    new_tables, counts = maintenance.rekey(wh, "orders", mapping)
+    counts = counts.checkpoint()
+    write_version(spark, wh, new_tables, new_run_dir(spark, "rekeyed"), "legacy order ids")
+    return counts
+
+
+# Streaming ------------------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, label: str) -> tuple[str, str]:
+    from marketlake.session import new_run_dir
+
+    base = new_run_dir(spark, label)
+    return f"{base}/target", f"{base}/checkpoint"
+
+
+def stream_orders_ingest(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Stream the orders extract into an orders table, dropping unknown customers."""
+    from marketlake.sources.extracts import extract_path
+    from marketlake.streaming import jobs as sj, sinks
+
+    wh = stored_warehouse(spark, src_dir)
+    target, ck = _stream_dirs(spark, "stream_orders")
+    sj.orders_ingest(spark, extract_path(src_dir, "orders"), wh.customer_records, target, ck)
+    return sinks.read_appended(spark, f"{target}/orders", sj.RESULT_SCHEMAS["orders"])
+
+
+def stream_reviews_dedup(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Stream the reviews extract, writing the first row ever seen per review id."""
+    from marketlake.sources.extracts import extract_path
+    from marketlake.streaming import jobs as sj, sinks
+
+    wh = stored_warehouse(spark, src_dir)
+    target, ck = _stream_dirs(spark, "stream_reviews")
+    sj.reviews_dedup(spark, extract_path(src_dir, "reviews"), wh["orders"], target, ck)
+    return sinks.read_appended(spark, f"{target}/reviews", sj.RESULT_SCHEMAS["reviews"])
+
+
+def stream_seller_revenue(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Stream order items and keep revenue per seller current."""
+    from marketlake.sources.extracts import extract_path
+    from marketlake.streaming import jobs as sj, sinks
+
+    wh = stored_warehouse(spark, src_dir)
+    target, ck = _stream_dirs(spark, "stream_seller_revenue")
+    sj.seller_revenue(spark, extract_path(src_dir, "order_items"), wh["orders"], wh["products"], wh["sellers"], target, ck)
+    return sinks.read_result(spark, target, sj.RESULT_SCHEMAS["seller_revenue"])
+
+
+def stream_daily_orders(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Stream raw orders and keep a running count per purchase date."""
+    from marketlake.sources.extracts import extract_path
+    from marketlake.streaming import jobs as sj, sinks
+
+    target, ck = _stream_dirs(spark, "stream_daily_orders")
+    sj.daily_orders(spark, extract_path(src_dir, "orders"), target, ck)
+    return sinks.read_result(spark, target, sj.RESULT_SCHEMAS["daily_orders"])
+
+
+def stream_hourly_orders_watermarked(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Stream raw orders and emit closed purchase hours one day behind the latest purchase time."""
+    from marketlake.sources.extracts import extract_path
+    from marketlake.streaming import jobs as sj, sinks
+
+    target, ck = _stream_dirs(spark, "stream_hourly_orders")
+    sj.hourly_orders_watermarked(spark, extract_path(src_dir, "orders"), target, ck)
+    return sinks.read_appended(spark, target, sj.RESULT_SCHEMAS["hourly_orders"])
+
+
+def stream_payment_totals(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Stream payments and keep each loaded order's payment count and total."""
+    from marketlake.sources.extracts import extract_path
+    from marketlake.streaming import jobs as sj, sinks
+
+    wh = stored_warehouse(spark, src_dir)
+    target, ck = _stream_dirs(spark, "stream_payment_totals")
+    sj.payment_totals(spark, extract_path(src_dir, "payments"), wh["orders"], target, ck)
+    return sinks.read_result(spark, target, sj.RESULT_SCHEMAS["payment_totals"])
+
+
+def stream_late_delivery_alerts(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Stream orders and emit one alert per loaded order delivered after its estimate."""
+    from marketlake.sources.extracts import extract_path
+    from marketlake.streaming import jobs as sj, sinks
+
+    wh = stored_warehouse(spark, src_dir)
+    target, ck = _stream_dirs(spark, "stream_late_alerts")
+    sj.late_delivery_alerts(spark, extract_path(src_dir, "orders"), wh.customer_records, target, ck)
+    return sinks.read_appended(spark, target, sj.RESULT_SCHEMAS["late_alerts"])
+
+
+def stream_geolocation_centroids(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Stream location samples and keep per-prefix centroids current."""
+    from marketlake.sources.extracts import extract_path
+    from marketlake.streaming import jobs as sj, sinks
+
+    target, ck = _stream_dirs(spark, "stream_centroids")
+    sj.geolocation_centroids(spark, extract_path(src_dir, "geolocation"), target, ck)
+    return sinks.read_result(spark, target, sj.RESULT_SCHEMAS["centroids"])

@@ -282,3 +282,22 @@ def audit_from_annotations(annotated: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out.select(*AUDIT_COLUMNS)
+
+
+def write_version(spark: SparkSession, source: Warehouse, changed: Mapping[str, DataFrame], root: str, note: str) -> Warehouse:
+    """Write ``changed`` tables as a new version and publish it under ``root``.
+
+    Unchanged tables keep the files of ``source``'s manifest (shared, not
+    copied).  When ``root`` differs from the source's root this creates a
+    branch of the warehouse; the source stays as it was.
+    """
+    version = new_version(root, "change")
+    paths = {}
+    for name, df in changed.items():
+        p = f"{version}/{name}"
+        df.write.parquet(p)
+        paths[name] = p
+    base = dict(source.manifest.get("tables", {})) if root != source.root else {}
+    base.update(paths)
+    publish(spark, root, base, note=note, replace=root != source.root)
+    return Warehouse.read(spark, root)
