@@ -588,3 +588,39 @@ def stream_geolocation_centroids(spark: SparkSession, src_dir: str) -> DataFrame
     target, ck = _stream_dirs(spark, "stream_centroids")
     sj.geolocation_centroids(spark, extract_path(src_dir, "geolocation"), target, ck)
     return sinks.read_result(spark, target, sj.RESULT_SCHEMAS["centroids"])
+
+
+# Models -----------------------------------------------------------------------
+
+def _model_path(spark: SparkSession, label: str) -> str:
+    from marketlake.session import new_run_dir
+
+    return f"{new_run_dir(spark, label)}/model"
+
+
+def late_delivery_model(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Train on orders bought before 2018 and score later delivered orders for lateness."""
+    from marketlake.plans import models
+
+    return models.late_delivery_model(_wh(spark, src_dir), model_path=_model_path(spark, "late_model")).checkpoint()
+
+
+def review_score_model(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Train on reviews created before April 2018 and score later ones for a poor score."""
+    from marketlake.plans import models
+
+    return models.review_score_model(_wh(spark, src_dir), model_path=_model_path(spark, "review_model")).checkpoint()
+
+
+def freight_value_model(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Train on items of orders before 2018 and predict freight for later items."""
+    from marketlake.plans import models
+
+    return models.freight_value_model(_wh(spark, src_dir), model_path=_model_path(spark, "freight_model")).checkpoint()
+
+
+def seller_location_clusters(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Cluster located sellers into eight geographic groups with a hub each."""
+    from marketlake.plans import models
+
+    return models.seller_location_clusters(_wh(spark, src_dir), model_path=_model_path(spark, "seller_clusters")).checkpoint()
