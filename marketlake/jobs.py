@@ -624,3 +624,10 @@ def seller_location_clusters(spark: SparkSession, src_dir: str) -> DataFrame:
     from marketlake.plans import models
 
     return models.seller_location_clusters(_wh(spark, src_dir), model_path=_model_path(spark, "seller_clusters")).checkpoint()
+
+
+def sellers_near_customers(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Per customer: sellers within 50 km and the nearest seller."""
+    from marketlake.plans import insights
+
+    return insights.sellers_near_customers(_wh(spark, src_dir))

@@ -307,3 +307,25 @@ def order_item_facts(t: Tables) -> DataFrame:
 def prefix_centroid_table(t: Tables) -> DataFrame:
     """One centroid per padded prefix from all loaded samples."""
     return prefix_centroids(t["geolocation"])
+
+
+def sellers_near_customers(t: Tables, km: float = 50.0) -> DataFrame:
+    """Per stored customer with a centroid: sellers within ``km`` and the nearest seller with its distance.
+
+    Work is done per postal prefix (customers and sellers sharing a prefix
+    share a centroid): a grid search counts sellers in range and a ring search
+    finds the nearest prefix, whose smallest seller id wins ties.
+    """
+    from marketlake.operators.geo import count_within, nearest_target
+
+    cents = prefix_centroids(t["geolocation"]).filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    sp = t["sellers"].join(cents, F.col("seller_zip_code_prefix") == F.col("zip_code_prefix")).groupBy("zip_code_prefix").agg(
+        F.first("lat").alias("lat"), F.first("lng").alias("lng"), F.count(F.lit(1)).alias("weight"), F.min("seller_id").alias("tid"))
+    cust = t["customers"].join(cents, F.col("customer_zip_code_prefix") == F.col("zip_code_prefix")).select(
+        "customer_id", "zip_code_prefix", "lat", "lng")
+    cp = cust.select(F.col("zip_code_prefix").alias("qid"), "lat", "lng").distinct()
+    within = count_within(cp, sp, km)
+    near = nearest_target(cp, sp.select("tid", "lat", "lng"))
+    per_prefix = within.join(near, "qid", "left")
+    return cust.join(per_prefix, cust["zip_code_prefix"] == per_prefix["qid"]).select(
+        "customer_id", F.col("within").alias("sellers_within"), F.col("nearest_tid").alias("nearest_seller_id"), "nearest_km")

@@ -332,3 +332,18 @@ LEFT JOIN clean_categories c ON p.product_category_name = c.product_category_nam
 LEFT JOIN (SELECT order_id, sum(payment_value) AS paid FROM clean_payments GROUP BY 1) pa ON i.order_id = pa.order_id
 LEFT JOIN (SELECT order_id, avg(review_score) AS score FROM clean_reviews GROUP BY 1) rv ON i.order_id = rv.order_id
 """
+
+SELLERS_NEAR_CUSTOMERS = _CTE + _CENTROIDS + f""",
+sp AS (
+  SELECT s.seller_id, c.lat, c.lng FROM clean_sellers s JOIN centroids c ON s.seller_zip_code_prefix = c.zip_code_prefix
+  WHERE c.lat IS NOT NULL AND c.lng IS NOT NULL),
+cc AS (
+  SELECT k.customer_id, c.lat, c.lng FROM clean_customers k JOIN centroids c ON k.customer_zip_code_prefix = c.zip_code_prefix
+  WHERE c.lat IS NOT NULL AND c.lng IS NOT NULL),
+d AS (
+  SELECT cc.customer_id, sp.seller_id, {_HAV.format(lat1='cc.lat', lng1='cc.lng', lat2='sp.lat', lng2='sp.lng')} AS km
+  FROM cc CROSS JOIN sp)
+SELECT customer_id, count(*) FILTER (WHERE km <= 50)::BIGINT AS sellers_within,
+       arg_min(seller_id, (km, seller_id)) AS nearest_seller_id, min(km) AS nearest_km
+FROM d GROUP BY customer_id
+"""
