@@ -106,7 +106,7 @@ class Warehouse(Mapping):
 
     @property
     def customer_records(self) -> DataFrame:
-        return self._tables[CUSTOMER_RECORDS]
+        return self[CUSTOMER_RECORDS]
 
     def replace(self, **tables: DataFrame) -> "Warehouse":
         """A copy with some tables swapped for new DataFrames."""
