@@ -27,12 +27,14 @@ from pyspark.sql import functions as F
 from marketlake.model import TABLES, ddl
 from marketlake.plans import loads as L
 from marketlake.sources import fs
-from marketlake.sources.extracts import extract_path, read_extracts
+from marketlake.sources.extracts import SEQ, extract_path, read_extracts
 
 # Valid customer records, deduplicated ones included: maps every offered
 # customer_id to its person.  Stored beside the nine tables.
 CUSTOMER_RECORDS = "customer_records"
 STORED = (*TABLES, CUSTOMER_RECORDS)
+# Tables whose rows can be dropped for a missing parent.
+CHILD_TABLES = ("products", "orders", "order_items", "payments", "reviews")
 AUDIT_COLUMNS = ("table_name", "rows_read", "blank", "orphans", "duplicates", "invalid", "loaded")
 AUDIT_SCHEMA = "table_name string, rows_read bigint, blank bigint, orphans bigint, duplicates bigint, invalid bigint, loaded bigint"
 
@@ -173,7 +175,7 @@ def current_manifest(spark: SparkSession, root: str) -> dict | None:
 
 
 def publish(spark: SparkSession, root: str, tables: Mapping[str, object], note: str, audit: list | None = None,
-            replace: bool = False) -> dict:
+            replace: bool = False, parked: Mapping[str, list] | None = None) -> dict:
     """Make ``tables`` (name -> path or list of paths) current by adding the next numbered manifest.
 
     Tables not named keep the paths of the current manifest, unless ``replace``
@@ -183,7 +185,9 @@ def publish(spark: SparkSession, root: str, tables: Mapping[str, object], note:
     merged = dict(cur["tables"]) if cur and not replace else {}
     merged.update(tables)
     number = (cur["number"] + 1) if cur else 1
-    manifest = {"number": number, "note": note, "tables": merged, "audit": audit,
+    kept_parked = dict(cur.get("parked", {})) if cur and not replace else {}
+    kept_parked.update(parked or {})
+    manifest = {"number": number, "note": note, "tables": merged, "audit": audit, "parked": kept_parked,
                 "published_at": _dt.datetime.now(_dt.timezone.utc).isoformat()}
     fs.write_text(spark, f"{_manifest_dir(root)}/{number}.json", json.dumps(manifest))
     return manifest
@@ -239,6 +243,12 @@ def load_into(spark: SparkSession, src_dir: str, version: str, stop_after: str |
             qdir = f"{version}/_quarantine/{t}/attempt-{attempt}"
             L.quarantined(ann, t).write.parquet(qdir)
             row["paths"] = {t: tdir, "_quarantine": qdir}
+            if t in CHILD_TABLES:
+                # Raw rows whose parent was missing are parked, so a later batch
+                # that brings the parent can load them (see storage.incremental_load).
+                odir = f"{version}/_orphans/{t}/attempt-{attempt}"
+                raw[t].join(ann.filter(F.col(L.FATE) == L.ORPHAN).select(SEQ), SEQ, "left_semi").write.parquet(odir)
+                row["paths"]["_orphans"] = odir
             if t == "customers":
                 cdir = f"{version}/{CUSTOMER_RECORDS}/attempt-{attempt}"
                 L.valid_customer_records(ann).write.parquet(cdir)
@@ -250,7 +260,7 @@ def load_into(spark: SparkSession, src_dir: str, version: str, stop_after: str |
             row = json.loads(done)
         counts.append(row)
         for name, p in row["paths"].items():
-            if name != "_quarantine":
+            if not name.startswith("_"):
                 paths[name] = p
                 parents[name] = spark.read.schema(_schema_of(name)).parquet(p)
         if stop_after == t:
@@ -271,7 +281,8 @@ def load_all(spark: SparkSession, src_dir: str, root: str, fresh: bool = False)
     counts, paths = load_into(spark, src_dir, version)
     cur = current_manifest(spark, root)
     if fresh or cur is None or cur["tables"] != paths:
-        publish(spark, root, paths, note=f"load_all {label}", audit=counts, replace=True)
+        parked = {c["table_name"]: [c["paths"]["_orphans"]] for c in counts if "_orphans" in c["paths"]}
+        publish(spark, root, paths, note=f"load_all {label}", audit=counts, replace=True, parked=parked)
     return audit_frame(spark, counts)
 
 
