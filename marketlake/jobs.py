@@ -16,6 +16,12 @@ from marketlake.plans.warehouse import Warehouse
 
 
 def _wh(spark: SparkSession, src_dir: str) -> Warehouse:
+    """The stored tables of the extracts: loaded once per work folder, then read from storage."""
+    return stored_warehouse(spark, src_dir)
+
+
+def _annotated(spark: SparkSession, src_dir: str) -> Warehouse:
+    """Lazy plans over the extracts that keep every raw row with its load fate."""
     return Warehouse.from_extracts(spark, src_dir)
 
 
@@ -135,13 +141,13 @@ def integrity_report(spark: SparkSession, src_dir: str) -> DataFrame:
 def orphan_breakdown(spark: SparkSession, src_dir: str) -> DataFrame:
     from marketlake.plans import integrity
 
-    return integrity.orphan_breakdown(_wh(spark, src_dir).annotated)
+    return integrity.orphan_breakdown(_annotated(spark, src_dir).annotated)
 
 
 def key_inventory(spark: SparkSession, src_dir: str) -> DataFrame:
     from marketlake.plans import integrity
 
-    wh = _wh(spark, src_dir)
+    wh = _annotated(spark, src_dir)
     return integrity.key_inventory(wh.annotated, wh)
 
 
@@ -154,7 +160,7 @@ def customer_dangling_orders(spark: SparkSession, src_dir: str) -> DataFrame:
 def quarantine_summary(spark: SparkSession, src_dir: str) -> DataFrame:
     from marketlake.plans import integrity
 
-    return integrity.quarantine_summary(_wh(spark, src_dir).annotated)
+    return integrity.quarantine_summary(_annotated(spark, src_dir).annotated)
 
 
 # Analytic views -----------------------------------------------------------

@@ -277,3 +277,77 @@ def audit_row(annotated: DataFrame) -> list[Column]:
         F.count_if(f == INVALID).alias("invalid"),
         F.count_if(f == LOADED).alias("loaded"),
     ]
+
+
+# Stored rows directly ---------------------------------------------------------
+#
+# Reports need only the rows a load stores.  These plans apply the same
+# cleaning and validity rules as the annotated plans above, but match parents
+# with left-semi joins and drop rows as early as possible, so Spark scans,
+# shuffles and joins less than a plan that labels every row.
+
+def _semi(df: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
+    keys = parent.select(F.col(parent_column).alias(column)).filter(F.col(column).isNotNull())
+    return df.join(keys, column, "left_semi")
+
+
+def _valid(df: DataFrame) -> DataFrame:
+    return df.filter(~_has_problem())
+
+
+def _first_wins(df: DataFrame, key: str) -> DataFrame:
+    """Rows with a NULL key plus the first row per key in file order."""
+    from marketlake.operators.keys import first_in_order
+
+    firsts = first_in_order(df, key, SEQ)
+    return df.filter(F.col(key).isNull()).unionByName(df.join(firsts, [key, SEQ], "left_semi"))
+
+
+def customer_records_direct(raw: DataFrame) -> DataFrame:
+    """Valid customer records (the offered keys), straight from the raw extract."""
+    return _valid(_located(raw, "customers")).select(*column_names("customers"))
+
+
+def stored_direct(table: str, raw: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows a load stores for ``table``, equal to ``stored(annotate_table(...))``."""
+    r = raw[table]
+    cols = column_names(table)
+    if table in ("categories",):
+        return _valid(_cleaned(r, "categories", cols)).select(*cols)
+    if table in ("sellers", "geolocation"):
+        return _valid(_located(r, table)).select(*cols)
+    if table == "customers":
+        return _first_wins(_valid(_located(r, "customers")), "customer_unique_id").select(*cols)
+    if table == "products":
+        measures = {m: measure_to_int(m) for m in PRODUCT_MEASURES}
+        problems = [_problem(measures[m].isNull(), m, F.lit(None).cast("string")) for m in PRODUCT_MEASURES]
+        cat = F.col("product_category_name")
+        df = r.filter(cat.isNotNull() & ~cat.isin(list(MISSING_TOKENS)))
+        df = _semi(df, "product_category_name", parents["categories"], "product_category_name")
+        return _valid(_cleaned(df, "products", (), measures, problems)).select(*cols)
+    if table == "orders":
+        df = _cleaned(r, "orders", ("order_id", "customer_id", "order_status"))
+        return _valid(_semi(df, "customer_id", parents["customer_records"], "customer_id")).select(*cols)
+    if table == "order_items":
+        df = _semi(r, "order_id", parents["orders"], "order_id")
+        df = _semi(df, "product_id", parents["products"], "product_id")
+        df = _semi(df, "seller_id", parents["sellers"], "seller_id")
+        typed = {"price": money_cents("price"), "freight_value": money_cents("freight_value"),
+                 "order_item_id": F.col("order_item_id").try_cast("smallint")}
+        problems = [_problem(F.col(c).isNotNull() & typed[c].isNull(), c, F.lit(None).cast("string")) for c in typed]
+        return _valid(_cleaned(df, "order_items", (), typed, problems)).select(*cols)
+    if table == "payments":
+        typed = {"payment_value": whole_units("payment_value"),
+                 "payment_installments": F.col("payment_installments").try_cast("smallint"),
+                 "payment_sequential": F.col("payment_sequential").try_cast("smallint")}
+        problems = [_problem(F.col(c).isNotNull() & typed[c].isNull(), c, F.lit(None).cast("string")) for c in typed]
+        df = _cleaned(r, "payments", ("order_id", "payment_type"), typed, problems)
+        return _valid(_semi(df, "order_id", parents["orders"], "order_id")).select(*cols)
+    if table == "reviews":
+        typed = {"review_score": F.col("review_score").try_cast("smallint")}
+        problems = [_problem(F.col("review_score").isNotNull() & typed["review_score"].isNull(), "review_score",
+                             F.lit(None).cast("string"))]
+        df = _cleaned(r, "reviews", ("review_id", "order_id", "review_comment_title", "review_comment_message"), typed, problems)
+        df = _semi(df, "order_id", parents["orders"], "order_id")
+        return _valid(_first_wins(df, "review_id")).select(*cols)
+    raise KeyError(table)

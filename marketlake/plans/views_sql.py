@@ -347,3 +347,38 @@ SELECT customer_id, count(*) FILTER (WHERE km <= 50)::BIGINT AS sellers_within,
        arg_min(seller_id, (km, seller_id)) AS nearest_seller_id, min(km) AS nearest_km
 FROM d GROUP BY customer_id
 """
+
+
+def _pk_rule(table: str, key) -> str:
+    nulls = " OR ".join(f"{k} IS NULL" for k in key)
+    return (f"SELECT 'pk:{table}.{'+'.join(key)}' AS rule_name, coalesce(sum(c), 0)::BIGINT AS violations FROM "
+            f"(SELECT count(*) AS c FROM clean_{table} GROUP BY {', '.join(key)} HAVING count(*) > 1 OR bool_or({nulls}))")
+
+
+_STORED_PK = tuple(("orders" if r == "purchases" else r, k) for r, k in _PK)
+
+INTEGRITY_REPORT = _CTE + "SELECT rule_name, violations, violations = 0 AS passed FROM (\n" + "\nUNION ALL\n".join(
+    [_pk_rule(t, k) for t, k in _STORED_PK]
+    + ["SELECT 'unique:customers.customer_unique_id', coalesce(sum(c), 0)::BIGINT FROM (SELECT count(*) AS c FROM clean_customers "
+       "WHERE customer_unique_id IS NOT NULL GROUP BY customer_unique_id HAVING count(*) >= 2)"]
+    + [f"SELECT 'fk:{c}.{col}', count(*)::BIGINT FROM clean_{c} WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pc} FROM clean_{p})"
+       for c, col, p, pc in _FK]
+    + [f"SELECT 'non_negative:{t}.{c}', count(*) FILTER (WHERE {c} < 0)::BIGINT FROM clean_{t}" for t, c in _NN]
+    + ["SELECT 'range:reviews.review_score', count(*) FILTER (WHERE review_score < 1 OR review_score > 5)::BIGINT FROM clean_reviews"]
+) + "\n)"
+
+KEY_INVENTORY = _CTE + """
+SELECT 'categories' AS table_name, (SELECT count(DISTINCT product_category_name) FROM cat0)::BIGINT AS offered_keys,
+       (SELECT count(DISTINCT product_category_name) FROM clean_categories)::BIGINT AS stored_keys
+UNION ALL SELECT 'sellers', (SELECT count(DISTINCT seller_id) FROM sel0), (SELECT count(DISTINCT seller_id) FROM clean_sellers)
+UNION ALL SELECT 'customers', (SELECT count(DISTINCT customer_id) FROM cus0), (SELECT count(DISTINCT customer_id) FROM clean_customers)
+UNION ALL SELECT 'products', (SELECT count(DISTINCT product_id) FROM prod0), (SELECT count(DISTINCT product_id) FROM clean_products)
+UNION ALL SELECT 'orders', (SELECT count(DISTINCT order_id) FROM ord0 WHERE customer_id IN (SELECT customer_id FROM clean_customer_records)),
+                 (SELECT count(DISTINCT order_id) FROM clean_orders)
+UNION ALL SELECT 'order_items', (SELECT count(DISTINCT (order_id, order_item_id)) FROM item0 WHERE order_id IS NOT NULL AND order_item_id IS NOT NULL),
+                 (SELECT count(DISTINCT (order_id, order_item_id)) FROM clean_order_items)
+UNION ALL SELECT 'payments', (SELECT count(DISTINCT (order_id, payment_sequential)) FROM pay0
+                               WHERE order_id IN (SELECT order_id FROM clean_orders) AND payment_sequential IS NOT NULL),
+                 (SELECT count(DISTINCT (order_id, payment_sequential)) FROM clean_payments)
+UNION ALL SELECT 'reviews', (SELECT count(DISTINCT review_id) FROM rev1), (SELECT count(DISTINCT review_id) FROM clean_reviews)
+"""

@@ -57,11 +57,15 @@ class _LazyAnnotations(Mapping):
         self._stored: dict[str, DataFrame] = {}
 
     def stored(self, t: str) -> DataFrame:
+        """Stored rows, planned directly (semi joins), not through the annotated plan."""
         if t not in self._stored:
             if t == CUSTOMER_RECORDS:
-                self._stored[t] = L.valid_customer_records(self["customers"])
+                self._stored[t] = L.customer_records_direct(self._raw["customers"])
             else:
-                self._stored[t] = L.stored(self[t], t)
+                parents = {p: self.stored(p) for p in self._PARENTS.get(t, ()) if p != "customers"}
+                if "customers" in self._PARENTS.get(t, ()):
+                    parents[CUSTOMER_RECORDS] = self.stored(CUSTOMER_RECORDS)
+                self._stored[t] = L.stored_direct(t, self._raw, parents)
         return self._stored[t]
 
     def __getitem__(self, t: str) -> DataFrame:
@@ -280,7 +284,7 @@ def load_all(spark: SparkSession, src_dir: str, root: str, fresh: bool = False)
     version = new_version(root, label) if fresh else f"{root}/{label}"
     counts, paths = load_into(spark, src_dir, version)
     cur = current_manifest(spark, root)
-    if fresh or cur is None or cur["tables"] != paths:
+    if fresh or cur is None or cur.get("note") != f"load_all {label}":
         parked = {c["table_name"]: [c["paths"]["_orphans"]] for c in counts if "_orphans" in c["paths"]}
         publish(spark, root, paths, note=f"load_all {label}", audit=counts, replace=True, parked=parked)
     return audit_frame(spark, counts)

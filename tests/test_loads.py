@@ -135,3 +135,18 @@ def test_results_do_not_depend_on_partitioning(spark, wh):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", prev)
     assert a == b
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_direct_stored_rows_equal_annotated(spark, name):
+    from marketlake.plans import loads as L
+    from tests.support import data_dir
+
+    src = data_dir(name)
+    lazy = Warehouse.from_extracts(spark, src)
+    for t in TABLES:
+        direct = lazy[t]
+        labelled = L.stored(lazy.annotated[t], t)
+        assert direct.exceptAll(labelled).count() == 0 and labelled.exceptAll(direct).count() == 0, t
+    records = L.valid_customer_records(lazy.annotated["customers"])
+    assert lazy["customer_records"].exceptAll(records).count() == 0 and records.exceptAll(lazy["customer_records"]).count() == 0
