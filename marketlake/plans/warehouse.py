@@ -21,6 +21,7 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -212,7 +213,8 @@ def source_fingerprint(spark: SparkSession, src_dir: str) -> str:
 
 
 def quarantine_paths(counts: list[dict]) -> dict[str, str]:
-    return {c["table_name"]: c["paths"]["_quarantine"] for c in counts}
+    """Quarantine folder per table that quarantined any rows."""
+    return {c["table_name"]: c["paths"]["_quarantine"] for c in counts if "_quarantine" in c["paths"]}
 
 
 def audit_frame(spark: SparkSession, counts: list[dict]) -> DataFrame:
@@ -240,14 +242,21 @@ def load_into(spark: SparkSession, src_dir: str, version: str, stop_after: str |
             # the finished marker is ever read, so a stopped attempt stays invisible.
             attempt = uuid.uuid4().hex[:8]
             tdir = f"{version}/{t}/attempt-{attempt}"
-            ann = L.annotate_table(t, raw, parents)
+            # Kept (memory, spilling to disk) while this table's stored rows,
+            # quarantine and parked orphans are written: one pass over the raw
+            # rows and their joins.  Lost blocks are recomputed from lineage.
+            ann = L.annotate_table(t, raw, parents).persist(StorageLevel.MEMORY_AND_DISK)
             obs = Observation(f"load_{t}_{attempt}")
             L.stored(ann.observe(obs, *L.audit_row(ann)), t).write.parquet(tdir)
             row = dict(obs.get)
-            qdir = f"{version}/_quarantine/{t}/attempt-{attempt}"
-            L.quarantined(ann, t).write.parquet(qdir)
-            row["paths"] = {t: tdir, "_quarantine": qdir}
-            if t in CHILD_TABLES:
+            row["paths"] = {t: tdir}
+            # The observed counts say whether quarantine and parked rows exist;
+            # empty ones are not written.
+            if row["invalid"]:
+                qdir = f"{version}/_quarantine/{t}/attempt-{attempt}"
+                L.quarantined(ann, t).write.parquet(qdir)
+                row["paths"]["_quarantine"] = qdir
+            if t in CHILD_TABLES and row["orphans"]:
                 # Raw rows whose parent was missing are parked, so a later batch
                 # that brings the parent can load them (see storage.incremental_load).
                 odir = f"{version}/_orphans/{t}/attempt-{attempt}"
@@ -257,6 +266,7 @@ def load_into(spark: SparkSession, src_dir: str, version: str, stop_after: str |
                 cdir = f"{version}/{CUSTOMER_RECORDS}/attempt-{attempt}"
                 L.valid_customer_records(ann).write.parquet(cdir)
                 row["paths"][CUSTOMER_RECORDS] = cdir
+            ann.unpersist()
             L.check_keys(t, spark.read.schema(ddl(t)).parquet(tdir))
             row["table_name"] = t
             fs.write_text(spark, marker, json.dumps(row))

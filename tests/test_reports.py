@@ -26,3 +26,10 @@ def test_report_matches_sql(setup, name):
     wh, con = setup
     ok, msg = compare(getattr(reports, name)(wh), con, getattr(reports_sql, name.upper()), ordered=True)
     assert ok, msg
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_report_plans_stay_in_the_jvm(setup, name):
+    wh, _ = setup
+    plan = getattr(reports, name)(wh)._jdf.queryExecution().executedPlan().toString()
+    assert "EvalPython" not in plan and "PythonUDF" not in plan
