@@ -150,3 +150,21 @@ def test_direct_stored_rows_equal_annotated(spark, name):
         assert direct.exceptAll(labelled).count() == 0 and labelled.exceptAll(direct).count() == 0, t
     records = L.valid_customer_records(lazy.annotated["customers"])
     assert lazy["customer_records"].exceptAll(records).count() == 0 and records.exceptAll(lazy["customer_records"]).count() == 0
+
+
+def test_period_and_lateness_boundaries(spark):
+    edge = {k: list(v) for k, v in BASE.items()}
+    end = dt.datetime(2018, 1, 31, 23, 59, 59)
+    est = dt.datetime(2017, 5, 20)
+    edge["orders"] += [
+        ("o_end", "c4", "delivered", end, None, None, None, None),
+        ("o_after", "c4", "delivered", end + dt.timedelta(microseconds=500000), None, None, None, None),
+        ("o_on_time", "c4", "delivered", dt.datetime(2017, 5, 1), None, None, est, est),
+        ("o_late", "c4", "delivered", dt.datetime(2017, 5, 2), None, None, est + dt.timedelta(hours=36), est),
+    ]
+    src = write_extracts(spark, edge, tempfile.mkdtemp(prefix="edges-"))
+    w = Warehouse.from_extracts(spark, src)
+    paid = {r.order_id: r.total_paid for r in reports.orders_with_payments(w).collect()}
+    assert paid == {"o_end": None}
+    late = {r.order_id: r.days_late for r in reports.late_deliveries(w).collect()}
+    assert late == {"o_late": 1.5}
