@@ -382,3 +382,56 @@ UNION ALL SELECT 'payments', (SELECT count(DISTINCT (order_id, payment_sequentia
                  (SELECT count(DISTINCT (order_id, payment_sequential)) FROM clean_payments)
 UNION ALL SELECT 'reviews', (SELECT count(DISTINCT review_id) FROM rev1), (SELECT count(DISTINCT review_id) FROM clean_reviews)
 """
+
+
+def _dtext(v: str) -> str:
+    return f"(CASE WHEN isnan({v}) THEN 'nan' WHEN {v} = 0 THEN '0.0' ELSE CAST({v} AS VARCHAR) END)"
+
+
+def _q_located(table: str, raw: str, prefix: str, city: str, state: str) -> str:
+    padded = _pad(_tok(prefix))
+    return f"""
+SELECT '{table}' AS table_name, '{prefix}' AS column_name, {prefix} AS bad_value FROM {raw}
+WHERE {padded} IS NOT NULL AND NOT regexp_full_match({padded}, '[0-9]{{5}}')
+UNION ALL SELECT '{table}', '{city}', {city} FROM {raw} WHERE length({city}) > 64
+UNION ALL SELECT '{table}', '{state}', {state} FROM {raw} WHERE length({state}) > 2"""
+
+
+_Q_PARTS = [
+    "SELECT 'categories' AS table_name, 'product_category_name' AS column_name, product_category_name AS bad_value "
+    "FROM categories WHERE length(product_category_name) > 64",
+    "SELECT 'categories', 'product_category_name_english', product_category_name_english FROM categories "
+    "WHERE length(product_category_name_english) > 64",
+    _q_located("sellers", "sellers", "seller_zip_code_prefix", "seller_city", "seller_state"),
+    _q_located("customers", "customers", "customer_zip_code_prefix", "customer_city", "customer_state"),
+    _q_located("geolocation", "geolocation", "geolocation_zip_code_prefix", "geolocation_city", "geolocation_state"),
+] + [
+    f"SELECT 'products', '{m}', {_dtext(m)} FROM products WHERE {_tok('product_category_name')} IS NOT NULL "
+    f"AND product_category_name IN (SELECT product_category_name FROM clean_categories) "
+    f"AND {m} IS NOT NULL AND NOT isnan({m}) AND TRY_CAST(trunc({m}) AS INTEGER) IS NULL"
+    for m in _MEASURES
+] + [
+    "SELECT 'orders', 'order_status', order_status FROM purchases "
+    f"WHERE {_tok('customer_id')} IN (SELECT customer_id FROM clean_customer_records) AND length(order_status) > 16",
+] + [
+    f"SELECT 'order_items', '{c}', {_dtext(c)} FROM order_items WHERE order_id IN (SELECT order_id FROM clean_orders) "
+    f"AND product_id IN (SELECT product_id FROM clean_products) AND seller_id IN (SELECT seller_id FROM clean_sellers) "
+    f"AND {c} IS NOT NULL AND (isnan({c}) OR TRY_CAST({c} AS DECIMAL(10,2)) IS NULL)"
+    for c in ("price", "freight_value")
+] + [
+    f"SELECT 'payments', 'payment_value', {_dtext('payment_value')} FROM payments "
+    f"WHERE {_tok('order_id')} IN (SELECT order_id FROM clean_orders) AND payment_value IS NOT NULL "
+    f"AND (isnan(payment_value) OR TRY_CAST(round(payment_value) AS SMALLINT) IS NULL)",
+    f"SELECT 'payments', 'payment_type', payment_type FROM payments "
+    f"WHERE {_tok('order_id')} IN (SELECT order_id FROM clean_orders) AND length(payment_type) > 16",
+] + [
+    f"SELECT 'payments', '{c}', CAST({c} AS VARCHAR) FROM payments WHERE {_tok('order_id')} IN (SELECT order_id FROM clean_orders) "
+    f"AND TRY_CAST({c} AS SMALLINT) IS NULL AND {c} IS NOT NULL"
+    for c in ("payment_installments", "payment_sequential")
+] + [
+    "SELECT 'reviews', 'review_comment_title', r.review_comment_title FROM rev1 r WHERE (r.review_id IS NULL OR r.seq = r.first_seq) "
+    "AND length(r.review_comment_title) > 256",
+]
+
+QUARANTINE_SUMMARY = _CTE + "SELECT table_name, column_name, bad_value, count(*)::BIGINT AS rows FROM (\n" + \
+    "\nUNION ALL\n".join(_Q_PARTS) + "\n) GROUP BY 1, 2, 3"
