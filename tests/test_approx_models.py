@@ -85,3 +85,19 @@ def test_freight_model_beats_median(wh):
     mae = out.select(F.avg(F.abs(F.col("predicted_freight") - F.col("freight_value").cast("double")))).first()[0]
     base = out.select(F.avg(F.abs(F.lit(median) - F.col("freight_value").cast("double")))).first()[0]
     assert mae <= 0.8 * base
+
+
+def test_seller_clusters_cover_located_sellers(wh):
+    from marketlake.operators.geo import prefix_centroids
+
+    out = models.seller_location_clusters(wh, k=4)
+    rows = out.collect()
+    located = wh["sellers"].join(prefix_centroids(wh["geolocation"]),
+                                 F.col("seller_zip_code_prefix") == F.col("zip_code_prefix")).count()
+    assert len(rows) == located == len({r.seller_id for r in rows})
+    assert {r.cluster_id for r in rows} <= set(range(4))
+    sizes = {}
+    for r in rows:
+        sizes[r.cluster_id] = sizes.get(r.cluster_id, 0) + 1
+    assert all(sizes[r.cluster_id] == r.cluster_sellers for r in rows)
+    assert all(-90 <= r.hub_lat <= 90 and -180 <= r.hub_lng <= 180 and r.km_to_hub >= 0 for r in rows)
