@@ -48,12 +48,6 @@ def covering_box(lat: float, km: float, radius_km: float = EARTH_RADIUS_KM) -> t
     return dlat, math.degrees(math.asin(min(1.0, math.sin(ang) / math.cos(math.radians(lat)))))
 
 
-def within_radius(points: DataFrame, lat_col: str, lng_col: str, lat: float, lng: float, km: float, out: str = "distance_km") -> DataFrame:
-    """Rows within ``km`` of the centre (inclusive), with the unrounded distance."""
-    dist = haversine_km(F.col(lat_col), F.col(lng_col), F.lit(lat), F.lit(lng))
-    return points.withColumn(out, dist).filter(F.col(out) <= km)
-
-
 def _cells_expr(lo: str, hi: str) -> str:
     return f"sequence(CAST(floor({lo}) AS INT), CAST(floor({hi}) AS INT))"
 

@@ -8,15 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def desc_nulls_first(c: str) -> Column:
-    return F.col(c).desc_nulls_first()
-
-
-def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
-    """First ``k`` rows in ``order``; planned as a single take-ordered step per partition."""
-    return df.orderBy(*order).limit(k)
-
-
 def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, rank: str = "rank") -> DataFrame:
     """First ``k`` rows of each group with their rank 1..k.
 

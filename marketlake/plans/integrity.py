@@ -19,7 +19,6 @@ from marketlake.model import (
     RANGE_RULES,
     REFERENCES,
     TABLES,
-    column_names,
 )
 from marketlake.operators.keys import key_text, key_violations
 from marketlake.plans import loads as L
@@ -169,7 +168,3 @@ def quarantine_summary(annotated: Mapping[str, DataFrame]) -> DataFrame:
         parts.append(q.groupBy(F.col("p.column").alias("column_name"), F.col("p.value").alias("bad_value"))
                      .agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "column_name", "bad_value", "rows"))
     return _union(parts)
-
-
-def stored_columns(table: str) -> list[str]:
-    return column_names(table)

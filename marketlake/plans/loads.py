@@ -36,7 +36,6 @@ from marketlake.model import (
     PRIMARY_KEYS,
     PRODUCT_MEASURES,
     SCHEMAS,
-    TABLES,
     TEXT_LIMITS,
     column_names,
 )
@@ -47,8 +46,6 @@ FATE = "_fate"
 PROBLEMS = "_problems"
 MISSING = "_missing"
 LOADED, BLANK, ORPHAN, DUPLICATE, INVALID = "loaded", "blank", "orphan", "duplicate", "invalid"
-FATES = (BLANK, ORPHAN, DUPLICATE, INVALID, LOADED)
-META = (SEQ, FATE, MISSING, PROBLEMS)
 PROBLEM_TYPE = "array<struct<column:string,value:string>>"
 
 
@@ -254,18 +251,6 @@ def annotate_table(table: str, raw: Mapping[str, DataFrame], parents: Mapping[st
     raise KeyError(table)
 
 
-def annotate_all(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Annotated plans of all nine tables, each child matched against its parents' loaded rows."""
-    ann: dict[str, DataFrame] = {}
-    parents: dict[str, DataFrame] = {}
-    for t in TABLES:
-        ann[t] = annotate_table(t, raw, parents)
-        parents[t] = stored(ann[t], t)
-        if t == "customers":
-            parents["customer_records"] = valid_customer_records(ann[t])
-    return ann
-
-
 def audit_row(annotated: DataFrame) -> list[Column]:
     """Aggregates of one annotated table: rows read and rows per fate."""
     f = F.col(FATE)

@@ -212,11 +212,6 @@ def source_fingerprint(spark: SparkSession, src_dir: str) -> str:
     return h.hexdigest()[:16]
 
 
-def quarantine_paths(counts: list[dict]) -> dict[str, str]:
-    """Quarantine folder per table that quarantined any rows."""
-    return {c["table_name"]: c["paths"]["_quarantine"] for c in counts if "_quarantine" in c["paths"]}
-
-
 def audit_frame(spark: SparkSession, counts: list[dict]) -> DataFrame:
     rows = [tuple([c["table_name"]] + [int(c[k]) for k in AUDIT_COLUMNS[1:]]) for c in counts]
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
