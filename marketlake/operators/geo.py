@@ -138,11 +138,15 @@ def nearest_target(queries: DataFrame, targets: DataFrame, cell_deg: float = 0.5
         b = best(pairs)
         bound = open_q.withColumn("_lb", _ring_bound(r, cell_deg, radius_km)).select("qid", "_lb")
         done = b.join(bound, "qid").filter(F.col("nearest_km") <= F.col("_lb")).select("qid", "nearest_km", "nearest_tid")
-        done = done.checkpoint()
         settled.append(done)
+        # Only the shrinking open set is cut from its lineage; once it is empty
+        # the larger rings are skipped.
         open_q = open_q.join(done.select("qid"), "qid", "left_anti").checkpoint()
-    rest = open_q.select("qid", "lat", "lng").join(F.broadcast(t.select("tid", "_tlat", "_tlng")), how="inner")
-    settled.append(best(rest))
+        if open_q.isEmpty():
+            break
+    else:
+        rest = open_q.select("qid", "lat", "lng").join(F.broadcast(t.select("tid", "_tlat", "_tlng")), how="inner")
+        settled.append(best(rest))
     out = settled[0]
     for s in settled[1:]:
         out = out.unionByName(s)
