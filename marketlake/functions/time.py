@@ -21,9 +21,12 @@ def elapsed_micros(start: str | Column, end: str | Column) -> Column:
 
 
 def elapsed_days(start: str | Column, end: str | Column) -> Column:
-    """Signed fractional days from ``start`` to ``end`` as a double."""
-    seconds = (_col(end) - _col(start)).cast("decimal(38,6)").cast("double")
-    return seconds / 86400.0
+    """Signed fractional days from ``start`` to ``end`` as a double.
+
+    Whole microseconds (exact as a double below 2^53) divided once by the
+    microseconds in a day, so the result is the correctly rounded quotient.
+    """
+    return elapsed_micros(start, end).cast("double") / 86_400_000_000.0
 
 
 def month_start(c: str | Column) -> Column:
