@@ -30,9 +30,9 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: Texts of a task's first batch that both libraries encode.
 PARITY_TEXTS = 16
 #: Texts are encoded in portions of about this size, a longer text alone.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 #: Distinct words whose ids a task keeps before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 300_000
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 # Kinds of pieces and models, as the model format numbers them.
