@@ -29,8 +29,8 @@ LEXICON_SIZE = 2_000
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pond scum", "idiot proof")
 
 # Letters that look like a-z, and digits and signs written for them.
-CYRILLIC = dict(zip("абвгеѕікјорԛсԁуԝхһѵкмнт", "abbreslkjopqcdywxhvkmht"))
-GREEK = dict(zip("αβεικνορτυχω", "abeiknoptuxw"))
+CYRILLIC = dict(zip("авгеѕікјорԛсԁуԝхһѵмнт", "abresikjopqcdywxhvmht"))
+GREEK = dict(zip("αβεικνορτυχω", "abeikvoptuxw"))
 LEET = dict(zip("013457@$", "oieastas"))
 
 
