@@ -30,9 +30,11 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: Texts of a task's first batch that both libraries encode.
 PARITY_TEXTS = 16
 #: Texts are encoded in portions of about this size, a longer text alone.
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 #: Distinct words whose ids a task keeps before it starts anew.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 200_000
+#: Words that the library encodes in one call.
+LEARNED_AT_ONCE = 10_000
 _WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 
 # Kinds of pieces and models, as the model format numbers them.
@@ -151,10 +153,12 @@ class BatchEncoder:
         self.ids, self.sizes = np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int64)
 
     def _learn(self, words: list[str]) -> None:
-        found = [e.ids for e in self.words.encode_batch_fast(words, add_special_tokens=False)]
-        self.numbers.update(zip(words, range(len(self.numbers), len(self.numbers) + len(words))))
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), dtype=np.int32)])
-        self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, found), dtype=np.int64)])
+        for at in range(0, len(words), LEARNED_AT_ONCE):
+            new = words[at : at + LEARNED_AT_ONCE]
+            found = [e.ids for e in self.words.encode_batch_fast(new, add_special_tokens=False)]
+            self.numbers.update(zip(new, range(len(self.numbers), len(self.numbers) + len(new))))
+            self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), dtype=np.int32)])
+            self.sizes = np.concatenate([self.sizes, np.fromiter(map(len, found), dtype=np.int64)])
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many each text has; empty texts have none."""
