@@ -53,7 +53,7 @@ def exact_mean_2dp(total: str | Column, n: str | Column) -> Column:
     """
     t = _col(total).cast("decimal(38,0)")
     n = _col(n).cast("decimal(38,0)")
-    hundredths = F.signum(t).cast("decimal(38,0)") * F.floor((F.abs(t) * 200 + n) / (n * 2))
+    hundredths = F.signum(t).cast("decimal(38,0)") * F.call_function("div", F.abs(t) * 200 + n, n * 2).cast("decimal(38,0)")
     return F.when(n > 0, (hundredths * F.lit(Decimal("0.01"))).cast("decimal(10,2)"))
 
 

@@ -52,7 +52,8 @@ def padded_prefix(name: str, width: int = PREFIX_WIDTH) -> Column:
 
 def is_valid_prefix(padded: str | Column, width: int = PREFIX_WIDTH) -> Column:
     """True when the padded prefix is exactly ``width`` ASCII digits (NULL for NULL)."""
-    return _col(padded).rlike(f"^[0-9]{{{width}}}$")
+    # the length too: "$" also matches before a final line break
+    return _col(padded).rlike(f"^[0-9]{{{width}}}$") & (F.length(_col(padded)) == width)
 
 
 def canonical_city(c: str | Column) -> Column:

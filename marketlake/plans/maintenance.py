@@ -97,6 +97,8 @@ def rekey(t: Tables, parent: str, mapping: DataFrame) -> tuple[dict[str, DataFra
     m = mapping.select("old_key", "new_key").filter(F.col("old_key").isNotNull())
     _check_mapping(t, parent, m)
     targets = [(parent, PRIMARY_KEYS[parent][0])] + [(r.child, r.column) for r in REFERENCES if r.parent == parent]
+    if parent == "customers":  # orders find their person through the records
+        targets.append(("customer_records", "customer_id"))
     new_tables: dict[str, DataFrame] = {}
     counts = []
     for table, column in targets:
@@ -104,7 +106,7 @@ def rekey(t: Tables, parent: str, mapping: DataFrame) -> tuple[dict[str, DataFra
         j = base.join(m.withColumnRenamed("old_key", "_old"), F.col(column) == F.col("_old"), "left")
         changed = F.col("new_key").isNotNull()
         cols = [F.when(changed, F.col("new_key")).otherwise(F.col(c)).alias(c) if c == column else F.col(c)
-                for c in column_names(table)]
+                for c in t[table].columns]
         new_tables[table] = j.select(*cols, changed.alias("_changed_" + column))
         counts.append((table, column))
     out_counts = None
@@ -112,7 +114,7 @@ def rekey(t: Tables, parent: str, mapping: DataFrame) -> tuple[dict[str, DataFra
         c = new_tables[table].agg(F.count_if(F.col("_changed_" + column)).alias("rows_changed")).select(
             F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "rows_changed")
         out_counts = c if out_counts is None else out_counts.unionByName(c)
-    final = {k: v.select(*column_names(k)) for k, v in new_tables.items()}
+    final = {k: v.select(*t[k].columns) for k, v in new_tables.items()}
     return final, out_counts
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.model import TABLES, ddl
+from marketlake.operators.keys import assert_key
 from marketlake.plans import loads as L
 from marketlake.sources import fs
 from marketlake.sources.extracts import SEQ, extract_path, read_extracts
@@ -179,6 +180,12 @@ def current_manifest(spark: SparkSession, root: str) -> dict | None:
     return json.loads(fs.read_text(spark, names[-1]))
 
 
+def published_notes(spark: SparkSession, root: str) -> set[str]:
+    """Notes of the published versions that the current one builds on: back to the last that replaced everything."""
+    cur = current_manifest(spark, root)
+    return set(cur.get("history", [cur["note"]])) if cur else set()
+
+
 def publish(spark: SparkSession, root: str, tables: Mapping[str, object], note: str, audit: list | None = None,
             replace: bool = False, parked: Mapping[str, list] | None = None) -> dict:
     """Make ``tables`` (name -> path or list of paths) current by adding the next numbered manifest.
@@ -192,7 +199,8 @@ def publish(spark: SparkSession, root: str, tables: Mapping[str, object], note:
     number = (cur["number"] + 1) if cur else 1
     kept_parked = dict(cur.get("parked", {})) if cur and not replace else {}
     kept_parked.update(parked or {})
-    manifest = {"number": number, "note": note, "tables": merged, "audit": audit, "parked": kept_parked,
+    history = [*(cur.get("history", [cur["note"]]) if cur and not replace else []), note]
+    manifest = {"number": number, "note": note, "history": history, "tables": merged, "audit": audit, "parked": kept_parked,
                 "published_at": _dt.datetime.now(_dt.timezone.utc).isoformat()}
     fs.write_text(spark, f"{_manifest_dir(root)}/{number}.json", json.dumps(manifest))
     return manifest
@@ -261,6 +269,7 @@ def load_into(spark: SparkSession, src_dir: str, version: str, stop_after: str |
                 cdir = f"{version}/{CUSTOMER_RECORDS}/attempt-{attempt}"
                 L.valid_customer_records(ann).write.parquet(cdir)
                 row["paths"][CUSTOMER_RECORDS] = cdir
+                assert_key(spark.read.schema(_schema_of(CUSTOMER_RECORDS)).parquet(cdir), ["customer_id"], "customer records")
             ann.unpersist()
             L.check_keys(t, spark.read.schema(ddl(t)).parquet(tdir))
             row["table_name"] = t
@@ -288,8 +297,8 @@ def load_all(spark: SparkSession, src_dir: str, root: str, fresh: bool = False)
     label = f"load-{source_fingerprint(spark, src_dir)}"
     version = new_version(root, label) if fresh else f"{root}/{label}"
     counts, paths = load_into(spark, src_dir, version)
-    cur = current_manifest(spark, root)
-    if fresh or cur is None or cur.get("note") != f"load_all {label}":
+    # Loading extracts again that are already part of the warehouse keeps what was added since.
+    if fresh or f"load_all {label}" not in published_notes(spark, root):
         parked = {c["table_name"]: [c["paths"]["_orphans"]] for c in counts if "_orphans" in c["paths"]}
         publish(spark, root, paths, note=f"load_all {label}", audit=counts, replace=True, parked=parked)
     return audit_frame(spark, counts)
@@ -319,5 +328,6 @@ def write_version(spark: SparkSession, source: Warehouse, changed: Mapping[str,
         paths[name] = p
     base = dict(source.manifest.get("tables", {})) if root != source.root else {}
     base.update(paths)
-    publish(spark, root, base, note=note, replace=root != source.root)
+    parked = source.manifest.get("parked") if root != source.root else None
+    publish(spark, root, base, note=note, replace=root != source.root, parked=parked)
     return Warehouse.read(spark, root)

@@ -43,6 +43,8 @@ def work_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="marketlake-")
         spark.conf.set(CHECKPOINT_CONF, root)
     try:

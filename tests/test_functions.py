@@ -79,3 +79,14 @@ def test_decimal_text_shortest_form(spark):
 def test_canonical_city(spark, raw, canon):
     df = spark.createDataFrame([(raw,)], "c string")
     assert df.select(canonical_city(F.col("c")).alias("c")).first().c == canon
+
+
+def test_means_are_rounded_once_and_prefixes_have_no_line_break(spark):
+    from decimal import Decimal
+
+    from marketlake.functions.numeric import exact_mean_2dp
+    from marketlake.functions.text import is_valid_prefix
+
+    df = spark.createDataFrame([(4004999999, 1000000000, "12345\n"), (-801, 200, "12345"), (1, 0, "1234")], "t long, n long, p string")
+    got = [tuple(r) for r in df.select(exact_mean_2dp("t", "n"), is_valid_prefix("p")).collect()]
+    assert got == [(Decimal("4.00"), False), (Decimal("-4.01"), True), (None, False)]

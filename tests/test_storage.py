@@ -106,3 +106,22 @@ def test_rekey_clash_fails(spark, stored):
 def test_restart_matches_clean_run(spark, sf001):
     out = storage.load_restart(spark, sf001, tempfile.mkdtemp(prefix="r1-"), tempfile.mkdtemp(prefix="r2-"), stop_after="products")
     assert all(r.matches_clean_run for r in out.collect())
+
+
+def test_rekeyed_customers_keep_their_persons(stored):
+    people = lambda t: rows(t["orders"].join(t["customer_records"], "customer_id").select("order_id", "customer_unique_id"))
+    mapping = stored["customer_records"].select(F.col("customer_id").alias("old_key"), F.concat(F.lit("new-"), "customer_id").alias("new_key"))
+    changed, _ = maintenance.rekey(stored, "customers", mapping)
+    assert people({"orders": changed["orders"], "customer_records": changed["customer_records"]}) == people(stored)
+
+
+def test_increments_repeat_safely_and_outlive_a_reload(spark, odd):
+    root = tempfile.mkdtemp(prefix="wh-")
+    load_all(spark, odd, root)
+    first = {t: Warehouse.read(spark, root)[t].count() for t in TABLES}
+    for _ in range(2):
+        added = {r.table_name: r.rows_added for r in storage.incremental_load(spark, odd, root).collect()}
+        assert {t for t, n in added.items() if n} == {"geolocation"}
+    load_all(spark, odd, root)
+    after = {t: Warehouse.read(spark, root)[t].count() for t in TABLES}
+    assert after == {**first, "geolocation": 3 * first["geolocation"]}
