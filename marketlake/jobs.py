@@ -133,9 +133,14 @@ def check_range(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def integrity_report(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Write the report on all declared rules, and return what was written."""
     from marketlake.plans import integrity
+    from marketlake.session import new_run_dir
 
-    return integrity.integrity_report(_wh(spark, src_dir))
+    path = new_run_dir(spark, "integrity-report")
+    report = integrity.integrity_report(_wh(spark, src_dir))
+    report.write.parquet(path)
+    return spark.read.schema(report.schema).parquet(path)
 
 
 def orphan_breakdown(spark: SparkSession, src_dir: str) -> DataFrame:
@@ -243,6 +248,12 @@ def state_flow_matrix(spark: SparkSession, src_dir: str) -> DataFrame:
     return insights.state_flow_matrix(_wh(spark, src_dir))
 
 
+def cohort_retention(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.cohort_retention(_wh(spark, src_dir))
+
+
 def customer_repeat_purchase(spark: SparkSession, src_dir: str) -> DataFrame:
     from marketlake.plans import insights
 

@@ -65,13 +65,12 @@ def mark_first(df: DataFrame, key: str, order: str, eligible: Column, flag: str
     return joined.withColumn(flag, F.when(eligible & F.col(key).isNotNull(), F.coalesce(F.col(flag), F.lit(False))))
 
 
-def distinct_keys(parent: DataFrame, column: str, alias: str) -> DataFrame:
-    """Distinct non-NULL values of a parent key, renamed to ``alias``."""
-    return parent.select(F.col(column).alias(alias)).filter(F.col(alias).isNotNull()).distinct()
-
-
 def flag_parent(df: DataFrame, column: str, parent_keys: DataFrame, parent_column: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: whether ``df[column]`` equals some parent key exactly; NULL never matches."""
-    keys = distinct_keys(parent_keys, parent_column, "_pk").withColumn(flag, F.lit(True))
+    """Add boolean ``flag``: whether ``df[column]`` equals some parent key exactly; NULL never matches.
+
+    Parent keys are unique, which the loads check.  Joining them as they are, without another aggregation
+    below the join, lets adaptive execution split the partition of a key that very many rows share.
+    """
+    keys = parent_keys.select(F.col(parent_column).alias("_pk"), F.lit(True).alias(flag)).filter(F.col("_pk").isNotNull())
     out = df.join(keys, df[column] == keys["_pk"], "left").drop("_pk")
     return out.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import elapsed_days, elapsed_micros, exact_mean_2dp, haversine_km, month_start
@@ -68,7 +68,7 @@ def payment_reconciliation(raw_orders: DataFrame, raw_items: DataFrame, raw_paym
                                F.lit(None).cast("decimal(38,2)").alias("_paid"), F.lit(1).alias("_order"))
     agg = items.unionByName(pays).unionByName(orders).groupBy("order_id").agg(
         (F.max("_order") == 1).alias("in_orders"),
-        F.when(F.max("_item") == 1, F.sum("_line")).cast("decimal(38,2)").alias("billed"),
+        F.when(F.max("_item") == 1, F.coalesce(F.sum("_line"), F.lit(0))).cast("decimal(38,2)").alias("billed"),
         F.sum("_paid").cast("decimal(38,2)").alias("paid"),
     )
     return agg.select("order_id", "in_orders", "billed", "paid", (F.col("paid") - F.col("billed")).cast("decimal(38,2)").alias("difference"))
@@ -216,6 +216,25 @@ def customer_repeat_purchase(t: Tables) -> DataFrame:
     return agg.withColumn("span_days", elapsed_days("first_purchase", "last_purchase"))
 
 
+def cohort_retention(t: Tables) -> DataFrame:
+    """Persons by the month of their first purchase: how many buy, and how often, in each month from then on.
+
+    Orders without a purchase time or a known person don't count.  Persons are first counted per month, so a
+    person with very many orders is one row per month afterwards.
+    """
+    people = t["customer_records"].select("customer_id", "customer_unique_id").filter(F.col("customer_unique_id").isNotNull())
+    bought = t["orders"].filter(F.col("order_purchase_timestamp").isNotNull()).select(
+        "customer_id", F.trunc(F.to_date("order_purchase_timestamp"), "month").alias("_month"))
+    monthly = bought.join(people, "customer_id").groupBy("customer_unique_id", "_month").agg(F.count(F.lit(1)).alias("_orders"))
+    first = F.min("_month").over(Window.partitionBy("customer_unique_id"))
+    months = F.round(F.months_between("_month", "cohort_month")).cast("int")
+    counted = monthly.withColumn("cohort_month", first).groupBy("cohort_month", months.alias("months_since")).agg(
+        F.count(F.lit(1)).alias("buyers"), F.sum("_orders").cast("bigint").alias("orders"))
+    # everybody buys in the month that makes the cohort
+    size = F.max(F.when(F.col("months_since") == 0, F.col("buyers"))).over(Window.partitionBy("cohort_month"))
+    return counted.select("cohort_month", "months_since", size.alias("cohort_size"), "buyers", "orders")
+
+
 def freight_share_by_state(t: Tables) -> DataFrame:
     """Share of freight in what customers of each state paid for items with both amounts known."""
     items = t["order_items"].filter(F.col("price").isNotNull() & F.col("freight_value").isNotNull()).groupBy("order_id").agg(

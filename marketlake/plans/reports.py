@@ -92,7 +92,8 @@ def orders_with_payments(t: Tables, start: str = "2018-01-01 00:00:00", end: str
     orders = t["orders"].filter(F.col("order_purchase_timestamp").between(_ts(start), _ts(end))).select(
         "order_id", "customer_id", "order_status", "order_purchase_timestamp")
     customers = t["customers"].select("customer_id", "customer_unique_id", "customer_city", "customer_state")
-    paid = t["payments"].groupBy("order_id").agg(F.sum("payment_value").alias("total_paid"))
+    # only payments of the period's orders are added up
+    paid = t["payments"].join(orders, "order_id", "left_semi").groupBy("order_id").agg(F.sum("payment_value").alias("total_paid"))
     return (
         orders.join(customers, "customer_id")
         .join(paid, "order_id", "left")

@@ -144,8 +144,8 @@ FROM clean_order_items GROUP BY order_id
 
 PAYMENT_RECONCILIATION = """
 WITH i AS (
-  SELECT order_id, sum(CASE WHEN isnan(price) THEN NULL ELSE TRY_CAST(price AS DECIMAL(38,2)) END
-                     + CASE WHEN isnan(freight_value) THEN NULL ELSE TRY_CAST(freight_value AS DECIMAL(38,2)) END) AS billed
+  SELECT order_id, coalesce(sum(CASE WHEN isnan(price) THEN NULL ELSE TRY_CAST(price AS DECIMAL(38,2)) END
+                     + CASE WHEN isnan(freight_value) THEN NULL ELSE TRY_CAST(freight_value AS DECIMAL(38,2)) END), 0) AS billed
   FROM order_items GROUP BY order_id),
 p AS (
   SELECT order_id, sum(CASE WHEN isnan(payment_value) THEN NULL ELSE TRY_CAST(payment_value AS DECIMAL(38,2)) END) AS paid
@@ -249,6 +249,19 @@ FROM clean_orders o JOIN clean_customer_records r ON o.customer_id = r.customer_
 GROUP BY 1
 """
 
+COHORT_RETENTION = _CTE + """,
+bought AS (
+  SELECT r.customer_unique_id AS person, date_trunc('month', o.order_purchase_timestamp)::DATE AS month
+  FROM clean_orders o JOIN clean_customer_records r ON o.customer_id = r.customer_id
+  WHERE r.customer_unique_id IS NOT NULL AND o.order_purchase_timestamp IS NOT NULL),
+cohorts AS (SELECT person, min(month) AS cohort_month FROM bought GROUP BY person),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY cohort_month)
+SELECT c.cohort_month, datediff('month', c.cohort_month, b.month)::INT AS months_since, s.cohort_size::BIGINT AS cohort_size,
+       count(DISTINCT b.person)::BIGINT AS buyers, count(*)::BIGINT AS orders
+FROM bought b JOIN cohorts c ON b.person = c.person JOIN sizes s ON c.cohort_month = s.cohort_month
+GROUP BY ALL
+"""
+
 FREIGHT_SHARE_BY_STATE = _CTE + """
 SELECT c.customer_state, count(*)::BIGINT AS items, sum(i.price)::DECIMAL(38,2) AS price_total,
        sum(i.freight_value)::DECIMAL(38,2) AS freight_total,

@@ -13,7 +13,7 @@ VIEWS = [
     "customer_dangling_orders", "prefix_centroids", "order_delivery_durations", "order_value_totals",
     "payment_reconciliation", "unpaid_orders", "review_item_fanout", "seller_monthly_revenue",
     "category_revenue_translated", "payment_type_mix", "review_score_distribution", "order_status_by_month",
-    "item_shipping_distance", "seller_scorecard", "state_flow_matrix", "customer_repeat_purchase",
+    "item_shipping_distance", "seller_scorecard", "state_flow_matrix", "customer_repeat_purchase", "cohort_retention",
     "freight_share_by_state", "geolocation_outliers", "seller_location_coverage", "monthly_kpis",
     "review_response_time", "top_products_by_month", "top_sellers_by_state", "order_item_facts", "sellers_near_customers", "integrity_report", "key_inventory", "quarantine_summary",
 ]
