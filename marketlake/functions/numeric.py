@@ -57,38 +57,19 @@ def exact_mean_2dp(total: str | Column, n: str | Column) -> Column:
     return F.when(n > 0, (hundredths * F.lit(Decimal("0.01"))).cast("decimal(10,2)"))
 
 
-def decimal_text(c: str | Column) -> Column:
-    """A double as text in shortest round-trip form without exponent where practical.
+def decimal_text(name: str) -> Column:
+    """A double column as text: the fewest digits that read back as the same value, one after the point at least.
 
-    Values with magnitude in [1e-4, 1e16) are written as plain decimals with at
-    least one fractional digit ('40.9', '1000000000.0'); others fall back to
-    Spark's notation.
+    There is never an exponent ('40000.0', '0.00001'); NaN and infinities are 'nan', 'inf' and '-inf'.
     """
-    if not isinstance(c, str):
-        return _decimal_text_col(c)
-    return F.expr(decimal_text_sql(_q(c)))
-
-
-def decimal_text_sql(v: str) -> str:
-    plain = f"regexp_replace(cast(try_cast({v} AS decimal(38,18)) AS string), '0+$', '')"
-    return (
+    v = _q(name)
+    text = f"cast(abs({v}) AS string)"
+    digits, exponent = f"replace(split_part({text}, 'E', 1), '.', '')", f"cast(split_part({text}, 'E', 2) AS int)"
+    large = f"concat(rpad(substr({digits}, 1, {exponent} + 1), {exponent} + 1, '0'), '.', coalesce(nullif(substr({digits}, {exponent} + 2), ''), '0'))"
+    small = f"concat('0.', repeat('0', -{exponent} - 1), regexp_replace({digits}, '0+$', ''))"
+    return F.expr(
         f"CASE WHEN {v} IS NULL THEN NULL WHEN isnan({v}) THEN 'nan' "
-        f"WHEN {v} = double('inf') THEN 'inf' WHEN {v} = double('-inf') THEN '-inf' "
-        f"WHEN {v} = 0 THEN '0.0' "
-        f"WHEN abs({v}) >= 1e-4 AND abs({v}) < 1e16 THEN "
-        f"CASE WHEN endswith({plain}, '.') THEN concat({plain}, '0') ELSE {plain} END "
-        f"ELSE cast({v} AS string) END"
-    )
-
-
-def _decimal_text_col(c: Column) -> Column:
-    plain = F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), r"0+$", "")
-    plain = F.when(plain.endswith("."), F.concat(plain, F.lit("0"))).otherwise(plain)
-    return (
-        F.when(F.isnan(c), F.lit("nan"))
-        .when(c == float("inf"), F.lit("inf"))
-        .when(c == float("-inf"), F.lit("-inf"))
-        .when(c == 0, F.lit("0.0"))
-        .when((F.abs(c) >= 1e-4) & (F.abs(c) < 1e16), plain)
-        .otherwise(c.cast("string"))
+        f"WHEN {v} = double('inf') THEN 'inf' WHEN {v} = double('-inf') THEN '-inf' WHEN {v} = 0 THEN '0.0' "
+        f"ELSE concat(IF({v} < 0, '-', ''), CASE WHEN NOT contains({text}, 'E') THEN {text} "
+        f"WHEN {exponent} >= 0 THEN {large} ELSE {small} END) END"
     )

@@ -260,6 +260,24 @@ def customer_repeat_purchase(spark: SparkSession, src_dir: str) -> DataFrame:
     return insights.customer_repeat_purchase(_wh(spark, src_dir))
 
 
+def customer_value_scores(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.customer_value_scores(_wh(spark, src_dir))
+
+
+def customer_address_history(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.customer_address_history(_wh(spark, src_dir))
+
+
+def address_fill(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import insights
+
+    return insights.address_fill(_wh(spark, src_dir))
+
+
 def freight_share_by_state(spark: SparkSession, src_dir: str) -> DataFrame:
     from marketlake.plans import insights
 
@@ -361,6 +379,32 @@ def load_all(spark: SparkSession, src_dir: str) -> DataFrame:
     return _load_all(spark, src_dir, new_run_dir(spark, "warehouse"))
 
 
+def load_all_constrained(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Load a new warehouse on which every declared rule holds and return the audit."""
+    from marketlake.plans.warehouse import load_all as _load_all
+    from marketlake.session import new_run_dir
+
+    return _load_all(spark, src_dir, new_run_dir(spark, "constrained"), constrained=True)
+
+
+def load_all_with_quarantine(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Load all nine extracts into a new warehouse folder and return every quarantined row."""
+    from marketlake.plans.warehouse import load_all as _load_all, stored_quarantine
+    from marketlake.session import new_run_dir
+
+    root = new_run_dir(spark, "warehouse")
+    _load_all(spark, src_dir, root)
+    return stored_quarantine(spark, root)
+
+
+def load_payments_cents(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Payments of stored orders with their cents."""
+    from marketlake.plans.warehouse import load_payments_with_cents
+    from marketlake.session import new_run_dir
+
+    return load_payments_with_cents(spark, src_dir, stored_warehouse(spark, src_dir)["orders"], new_run_dir(spark, "payments_cents"))
+
+
 def load_categories(spark: SparkSession, src_dir: str) -> DataFrame:
     return stored_warehouse(spark, src_dir)["categories"]
 
@@ -432,7 +476,7 @@ def order_item_facts(spark: SparkSession, src_dir: str) -> DataFrame:
     path = f"{new_run_dir(spark, 'facts')}/order_item_facts"
     facts = insights.order_item_facts(stored_warehouse(spark, src_dir))
     (facts.withColumn("purchase_month", F.trunc(F.to_date("order_purchase_timestamp"), "month"))
-     .repartition("purchase_month").write.partitionBy("purchase_month").parquet(path))
+     .repartitionByRange("purchase_month", "order_id").write.partitionBy("purchase_month").parquet(path))
     return spark.read.schema(facts.schema).parquet(path).select(*facts.columns)
 
 

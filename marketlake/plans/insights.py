@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import elapsed_days, elapsed_micros, exact_mean_2dp, haversine_km, month_start
 from marketlake.operators.geo import prefix_centroids
-from marketlake.operators.ranking import top_k_per_group
+from marketlake.functions.text import canonical_city
+from marketlake.operators.ranking import count_smaller, top_k_per_group
 
 Tables = Mapping[str, DataFrame]
 DELIVERED = "delivered"
@@ -235,6 +236,76 @@ def cohort_retention(t: Tables) -> DataFrame:
     return counted.select("cohort_month", "months_since", size.alias("cohort_size"), "buyers", "orders")
 
 
+def customer_value_scores(t: Tables) -> DataFrame:
+    """Persons with delivered orders, scored 1 to 5 on how recent, how many and how valuable these are.
+
+    A score is one more than the fifth of all persons, in order of the value, that lies below; equal values score alike.
+    """
+    people = t["customer_records"].select("customer_id", "customer_unique_id").filter(F.col("customer_unique_id").isNotNull())
+    orders = t["orders"].filter((F.col("order_status") == DELIVERED) & F.col("order_purchase_timestamp").isNotNull())
+    spent = t["order_items"].groupBy("order_id").agg(F.sum(F.col("price") + F.col("freight_value")).alias("_spent"))
+    buyers = orders.join(people, "customer_id").join(spent, "order_id", "left").groupBy("customer_unique_id").agg(
+        F.max("order_purchase_timestamp").alias("last_purchase"), F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("_spent"), F.lit(0)).cast("decimal(38,2)").alias("spent")).checkpoint()
+    n = max(buyers.count(), 1)
+    columns = list(buyers.columns)
+    for value, score in (("last_purchase", "recency_score"), ("orders", "frequency_score"), ("spent", "spending_score")):
+        buyers = count_smaller(buyers, value, "_smaller").withColumn(score, (F.floor(F.col("_smaller") * 5 / n) + 1).cast("int")).drop("_smaller")
+        columns.append(score)
+    return buyers.select(*columns)
+
+
+def customer_address_history(t: Tables) -> DataFrame:
+    """Where each person's orders went over time: one row per stretch of successive orders with one postal prefix."""
+    records = t["customer_records"].filter(F.col("customer_unique_id").isNotNull() & F.col("customer_zip_code_prefix").isNotNull())
+    orders = t["orders"].filter(F.col("order_purchase_timestamp").isNotNull()).select("order_id", "customer_id", F.col("order_purchase_timestamp").alias("_at"))
+    w = Window.partitionBy("customer_unique_id").orderBy("_at", "order_id")
+    moved = F.coalesce(F.col("customer_zip_code_prefix") != F.lag("customer_zip_code_prefix").over(w), F.lit(True))
+    periods = (
+        orders.join(records, "customer_id").withColumn("_moved", moved.cast("int"))
+        .withColumn("period", F.sum("_moved").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+        .groupBy("customer_unique_id", "period", F.col("customer_zip_code_prefix").alias("zip_code_prefix"))
+        .agg(F.min_by(F.struct("customer_city", "customer_state"), F.struct("_at", "order_id")).alias("_first"),
+             F.min("_at").alias("valid_from"), F.count(F.lit(1)).alias("orders"))
+    )
+    until = F.lead("valid_from").over(Window.partitionBy("customer_unique_id").orderBy("period"))
+    return periods.select("customer_unique_id", "period", "zip_code_prefix", F.col("_first.customer_city").alias("city"),
+                          F.col("_first.customer_state").alias("state"), "valid_from", until.alias("valid_to"), "orders")
+
+
+def address_fill(t: Tables) -> DataFrame:
+    """Every seller and customer with a clean city and state; missing ones are the most frequent of their prefix's samples.
+
+    Samples are counted per prefix and spelling first, and city names are cleaned once per spelling.
+    """
+    parties = t["sellers"].select(F.lit("seller").alias("party"), F.col("seller_id").alias("party_id"), F.col("seller_zip_code_prefix").alias("_prefix"),
+                                  F.col("seller_city").alias("_city"), F.col("seller_state").alias("_state"))
+    parties = parties.unionByName(t["customers"].select(
+        F.lit("customer").alias("party"), F.col("customer_id").alias("party_id"), F.col("customer_zip_code_prefix").alias("_prefix"),
+        F.col("customer_city").alias("_city"), F.col("customer_state").alias("_state")))
+    samples = t["geolocation"].filter(F.col("geolocation_zip_code_prefix").isNotNull()).groupBy(
+        F.col("geolocation_zip_code_prefix").alias("_prefix"), F.col("geolocation_city").alias("_city"), F.col("geolocation_state").alias("_state")
+    ).agg(F.count(F.lit(1)).alias("_n"))
+    spellings = parties.select("_city").unionByName(samples.select("_city")).distinct().filter(F.col("_city").isNotNull())
+    names = spellings.withColumn("_name", canonical_city("_city"))
+
+    def clean(df: DataFrame) -> DataFrame:
+        state = F.upper(F.regexp_replace("_state", r"(?U)^\s+|\s+$", ""))
+        return df.join(names, "_city", "left").withColumns({"_name": F.nullif("_name", F.lit("")), "_state": F.nullif(state, F.lit(""))})
+
+    cleaned = clean(samples)
+
+    def most_frequent(value: str, into: str) -> DataFrame:
+        counted = cleaned.filter(F.col(value).isNotNull()).groupBy("_prefix", value).agg(F.sum("_n").alias("_n"))
+        return counted.groupBy("_prefix").agg(F.min_by(value, F.struct(-F.col("_n"), F.col(value))).alias(into))
+
+    filled = clean(parties).join(most_frequent("_name", "_sample_city"), "_prefix", "left").join(most_frequent("_state", "_sample_state"), "_prefix", "left")
+    return filled.select(
+        "party", "party_id", F.coalesce("_name", "_sample_city").alias("city"), F.coalesce("_state", "_sample_state").alias("state"),
+        (F.col("_name").isNull() & F.col("_sample_city").isNotNull()).alias("city_filled"),
+        (F.col("_state").isNull() & F.col("_sample_state").isNotNull()).alias("state_filled"))
+
+
 def freight_share_by_state(t: Tables) -> DataFrame:
     """Share of freight in what customers of each state paid for items with both amounts known."""
     items = t["order_items"].filter(F.col("price").isNotNull() & F.col("freight_value").isNotNull()).groupBy("order_id").agg(

@@ -32,9 +32,11 @@ from marketlake.functions import (
 from marketlake.functions.text import padded_prefix
 from marketlake.model import (
     MISSING_TOKENS,
+    NON_NEGATIVE_RULES,
     PREFIX_COLUMN,
     PRIMARY_KEYS,
     PRODUCT_MEASURES,
+    RANGE_RULES,
     SCHEMAS,
     TEXT_LIMITS,
     column_names,
@@ -85,6 +87,17 @@ def _length_problems(table: str) -> list[Column]:
     return [_problem(F.length(c) > n, c, F.col(c)) for c, n in TEXT_LIMITS.get(table, {}).items()]
 
 
+def _rule_problems(raw: DataFrame, table: str, typed: Mapping[str, Column]) -> list[Column]:
+    """Problems for values to be stored that break a declared value rule; NULL passes."""
+    doubles = {name for name, kind in raw.dtypes if kind == "double"}
+    out = []
+    for r in NON_NEGATIVE_RULES + RANGE_RULES:
+        if r.table == table:
+            broken = typed[r.column] < r.low if r.high is None else ~typed[r.column].between(r.low, r.high)
+            out.append(_problem(broken, r.column, decimal_text(r.column) if r.column in doubles else F.col(r.column).cast("string")))
+    return out
+
+
 def _cleaned(raw: DataFrame, table: str, token_cols, extra: dict[str, Column] | None = None,
              problems: list[Column] | None = None) -> DataFrame:
     """One projection: tokens to NULL in ``token_cols``, typed replacements in ``extra``, and the problem list.
@@ -143,10 +156,14 @@ def annotate_geolocation(raw: DataFrame) -> DataFrame:
     return _finish(_located(raw, "geolocation"), "geolocation", _fate((_has_problem(), INVALID)))
 
 
-def annotate_products(raw: DataFrame, categories: DataFrame) -> DataFrame:
-    """Products: blank categories, unknown categories, then measures that do not fit int."""
+def annotate_products(raw: DataFrame, categories: DataFrame, rules: bool = False) -> DataFrame:
+    """Products: blank categories, unknown categories, then measures that do not fit int.
+
+    Here and below, ``rules`` also makes rows invalid that break a declared value rule.
+    """
     measures = {m: measure_to_int(m) for m in PRODUCT_MEASURES}
     problems = [_problem(measures[m].isNull(), m, decimal_text(m)) for m in PRODUCT_MEASURES]
+    problems += _rule_problems(raw, "products", measures) if rules else []
     df = _cleaned(raw, "products", (), measures, problems)
     df = flag_parent(df, "product_category_name", categories, "product_category_name", "_has_category")
     cat = F.col("product_category_name")
@@ -163,13 +180,15 @@ def annotate_orders(raw: DataFrame, customer_records: DataFrame) -> DataFrame:
     return _finish(df, "orders", fate, F.when(~F.col("_has_customer"), F.lit("customer")))
 
 
-def annotate_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame) -> DataFrame:
+def annotate_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame, sellers: DataFrame,
+                         rules: bool = False) -> DataFrame:
     """Items: need a loaded order, product and seller; money as exact cents."""
     typed = {"price": money_cents("price"), "freight_value": money_cents("freight_value"),
              "order_item_id": F.col("order_item_id").try_cast("smallint")}
     problems = [_problem(F.col(m).isNotNull() & typed[m].isNull(), m, decimal_text(m)) for m in ("price", "freight_value")]
     problems.append(_problem(F.col("order_item_id").isNotNull() & typed["order_item_id"].isNull(), "order_item_id",
                              F.col("order_item_id").cast("string")))
+    problems += _rule_problems(raw, "order_items", typed) if rules else []
     df = _cleaned(raw, "order_items", (), typed, problems)
     df = flag_parent(df, "order_id", orders, "order_id", "_has_order")
     df = flag_parent(df, "product_id", products, "product_id", "_has_product")
@@ -180,26 +199,28 @@ def annotate_order_items(raw: DataFrame, orders: DataFrame, products: DataFrame,
     return _finish(df, "order_items", _fate((orphan, ORPHAN), (_has_problem(), INVALID)), F.when(orphan, missing))
 
 
-def annotate_payments(raw: DataFrame, orders: DataFrame) -> DataFrame:
-    """Payments: need a loaded order; amounts rounded to whole units that fit smallint."""
-    typed = {"payment_value": whole_units("payment_value"),
+def annotate_payments(raw: DataFrame, orders: DataFrame, rules: bool = False, keep_cents: bool = False) -> DataFrame:
+    """Payments: need a loaded order; amounts rounded to whole units that fit smallint, or kept as exact cents."""
+    typed = {"payment_value": money_cents("payment_value") if keep_cents else whole_units("payment_value"),
              "payment_installments": F.col("payment_installments").try_cast("smallint"),
              "payment_sequential": F.col("payment_sequential").try_cast("smallint")}
     problems = [_problem(F.col("payment_value").isNotNull() & typed["payment_value"].isNull(), "payment_value",
                          decimal_text("payment_value"))]
     for c in ("payment_installments", "payment_sequential"):
         problems.append(_problem(F.col(c).isNotNull() & typed[c].isNull(), c, F.col(c).cast("string")))
+    problems += _rule_problems(raw, "payments", typed) if rules else []
     df = _cleaned(raw, "payments", ("order_id", "payment_type"), typed, problems)
     df = flag_parent(df, "order_id", orders, "order_id", "_has_order")
     fate = _fate((~F.col("_has_order"), ORPHAN), (_has_problem(), INVALID))
     return _finish(df, "payments", fate, F.when(~F.col("_has_order"), F.lit("order")))
 
 
-def annotate_reviews(raw: DataFrame, orders: DataFrame) -> DataFrame:
+def annotate_reviews(raw: DataFrame, orders: DataFrame, rules: bool = False) -> DataFrame:
     """Reviews: need a loaded order; then first row per review id in file order; title length."""
     typed = {"review_score": F.col("review_score").try_cast("smallint")}
     problems = [_problem(F.col("review_score").isNotNull() & typed["review_score"].isNull(), "review_score",
                          F.col("review_score").cast("string"))]
+    problems += _rule_problems(raw, "reviews", typed) if rules else []
     df = _cleaned(raw, "reviews", ("review_id", "order_id", "review_comment_title", "review_comment_message"), typed, problems)
     df = flag_parent(df, "order_id", orders, "order_id", "_has_order")
     df = mark_first(df, "review_id", SEQ, F.col("_has_order"))
@@ -212,6 +233,11 @@ def stored(annotated: DataFrame, table: str) -> DataFrame:
     return annotated.filter(F.col(FATE) == LOADED).select(*column_names(table))
 
 
+def quarantined_raw(annotated: DataFrame, raw: DataFrame) -> DataFrame:
+    """Quarantined rows as they stood in the extract, with the failing columns and their raw values."""
+    return raw.join(annotated.filter(F.col(FATE) == INVALID).select(SEQ, PROBLEMS), SEQ).drop(SEQ)
+
+
 def quarantined(annotated: DataFrame, table: str) -> DataFrame:
     """Rows quarantined for values that do not fit, with the failing columns and raw values."""
     return annotated.filter(F.col(FATE) == INVALID).select(*column_names(table), PROBLEMS)
@@ -223,7 +249,7 @@ def check_keys(table: str, loaded: DataFrame) -> None:
         assert_key(loaded, PRIMARY_KEYS[table], table)
 
 
-def annotate_table(table: str, raw: Mapping[str, DataFrame], parents: Mapping[str, DataFrame]) -> DataFrame:
+def annotate_table(table: str, raw: Mapping[str, DataFrame], parents: Mapping[str, DataFrame], rules: bool = False) -> DataFrame:
     """Annotated plan of one table.
 
     ``parents`` holds the loaded parent tables this table checks against, plus
@@ -239,15 +265,15 @@ def annotate_table(table: str, raw: Mapping[str, DataFrame], parents: Mapping[st
     if table == "geolocation":
         return annotate_geolocation(r)
     if table == "products":
-        return annotate_products(r, parents["categories"])
+        return annotate_products(r, parents["categories"], rules)
     if table == "orders":
         return annotate_orders(r, parents["customer_records"])
     if table == "order_items":
-        return annotate_order_items(r, parents["orders"], parents["products"], parents["sellers"])
+        return annotate_order_items(r, parents["orders"], parents["products"], parents["sellers"], rules)
     if table == "payments":
-        return annotate_payments(r, parents["orders"])
+        return annotate_payments(r, parents["orders"], rules)
     if table == "reviews":
-        return annotate_reviews(r, parents["orders"])
+        return annotate_reviews(r, parents["orders"], rules)
     raise KeyError(table)
 
 

@@ -448,3 +448,59 @@ _Q_PARTS = [
 
 QUARANTINE_SUMMARY = _CTE + "SELECT table_name, column_name, bad_value, count(*)::BIGINT AS rows FROM (\n" + \
     "\nUNION ALL\n".join(_Q_PARTS) + "\n) GROUP BY 1, 2, 3"
+
+LOAD_PAYMENTS_CENTS = _CTE + f"""
+SELECT p.order_id, p.payment_sequential, p.payment_type, p.payment_installments, try_cast(p.raw_value AS DECIMAL(10,2)) AS payment_value
+FROM pay0 p WHERE p.order_id IN (SELECT order_id FROM clean_orders) AND coalesce(length(p.payment_type), 0) <= 16
+  AND (p.raw_inst IS NULL OR p.payment_installments IS NOT NULL)
+  AND (p.raw_value IS NULL OR try_cast(p.raw_value AS DECIMAL(10,2)) IS NOT NULL)
+"""
+
+CUSTOMER_VALUE_SCORES = _CTE + """,
+spending AS (SELECT order_id, sum(price + freight_value) AS spent FROM clean_order_items GROUP BY order_id),
+buyers AS (
+  SELECT r.customer_unique_id, max(o.order_purchase_timestamp) AS last_purchase, count(*)::BIGINT AS orders,
+         coalesce(sum(s.spent), 0)::DECIMAL(38,2) AS spent
+  FROM clean_orders o JOIN clean_customer_records r ON o.customer_id = r.customer_id LEFT JOIN spending s ON o.order_id = s.order_id
+  WHERE o.order_status = 'delivered' AND o.order_purchase_timestamp IS NOT NULL AND r.customer_unique_id IS NOT NULL
+  GROUP BY 1)
+SELECT *, (1 + 5 * (rank() OVER (ORDER BY last_purchase) - 1) // count(*) OVER ())::INT AS recency_score,
+       (1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER ())::INT AS frequency_score,
+       (1 + 5 * (rank() OVER (ORDER BY spent) - 1) // count(*) OVER ())::INT AS spending_score
+FROM buyers
+"""
+
+CUSTOMER_ADDRESS_HISTORY = _CTE + """,
+visits AS (
+  SELECT r.customer_unique_id AS person, r.customer_zip_code_prefix AS prefix, r.customer_city AS city, r.customer_state AS state,
+         o.order_purchase_timestamp AS bought, row_number() OVER (PARTITION BY r.customer_unique_id ORDER BY o.order_purchase_timestamp, o.order_id) AS n
+  FROM clean_orders o JOIN clean_customer_records r ON o.customer_id = r.customer_id
+  WHERE r.customer_unique_id IS NOT NULL AND r.customer_zip_code_prefix IS NOT NULL AND o.order_purchase_timestamp IS NOT NULL),
+starts AS (
+  SELECT v.*, row_number() OVER (PARTITION BY v.person ORDER BY v.n) AS period,
+         lead(v.n) OVER (PARTITION BY v.person ORDER BY v.n) AS next_n, lead(v.bought) OVER (PARTITION BY v.person ORDER BY v.n) AS valid_to
+  FROM visits v LEFT JOIN visits p ON p.person = v.person AND p.n = v.n - 1 WHERE p.n IS NULL OR p.prefix <> v.prefix)
+SELECT s.person, s.period::INT, s.prefix, s.city, s.state, s.bought, s.valid_to,
+       (SELECT count(*) FROM visits v WHERE v.person = s.person AND v.n >= s.n AND (s.next_n IS NULL OR v.n < s.next_n))::BIGINT AS orders
+FROM starts s
+"""
+
+_CITY = "nullif(strip_accents(lower(trim(regexp_replace({c}, '\\s+', ' ', 'g')))), '')"
+_STATE = "nullif(upper(trim(regexp_replace({c}, '\\s+', ' ', 'g'))), '')"
+
+ADDRESS_FILL = _CTE + f""",
+parties AS (
+  SELECT 'seller' AS party, seller_id AS party_id, seller_zip_code_prefix AS prefix, {_CITY.format(c='seller_city')} AS city, {_STATE.format(c='seller_state')} AS state
+  FROM clean_sellers UNION ALL
+  SELECT 'customer', customer_id, customer_zip_code_prefix, {_CITY.format(c='customer_city')}, {_STATE.format(c='customer_state')} FROM clean_customers),
+samples AS (
+  SELECT geolocation_zip_code_prefix AS prefix, {_CITY.format(c='geolocation_city')} AS city, {_STATE.format(c='geolocation_state')} AS state FROM clean_geolocation),
+cities AS (
+  SELECT prefix, city FROM samples WHERE city IS NOT NULL GROUP BY prefix, city
+  QUALIFY row_number() OVER (PARTITION BY prefix ORDER BY count(*) DESC, city) = 1),
+states AS (
+  SELECT prefix, state FROM samples WHERE state IS NOT NULL GROUP BY prefix, state
+  QUALIFY row_number() OVER (PARTITION BY prefix ORDER BY count(*) DESC, state) = 1)
+SELECT p.party, p.party_id, coalesce(p.city, c.city), coalesce(p.state, s.state), p.city IS NULL AND c.city IS NOT NULL, p.state IS NULL AND s.state IS NOT NULL
+FROM parties p LEFT JOIN cities c ON p.prefix = c.prefix LEFT JOIN states s ON p.prefix = s.prefix
+"""

@@ -25,11 +25,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.model import TABLES, ddl
+from marketlake.functions.numeric import decimal_text
+from marketlake.model import RAW_SCHEMAS, TABLES, ddl
 from marketlake.operators.keys import assert_key
+from marketlake.plans import integrity
 from marketlake.plans import loads as L
 from marketlake.sources import fs
-from marketlake.sources.extracts import SEQ, extract_path, read_extracts
+from marketlake.sources.extracts import SEQ, extract_path, read_extract, read_extracts
 
 # Valid customer records, deduplicated ones included: maps every offered
 # customer_id to its person.  Stored beside the nine tables.
@@ -148,8 +150,6 @@ class _LazyRaw(Mapping):
         self._dfs: dict[str, DataFrame] = {}
 
     def __getitem__(self, t: str) -> DataFrame:
-        from marketlake.sources.extracts import read_extract
-
         if t not in self._dfs:
             self._dfs[t] = read_extract(self._spark, self._src, t)
         return self._dfs[t]
@@ -225,13 +225,15 @@ def audit_frame(spark: SparkSession, counts: list[dict]) -> DataFrame:
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
-def load_into(spark: SparkSession, src_dir: str, version: str, stop_after: str | None = None) -> tuple[list[dict], dict[str, str]]:
+def load_into(spark: SparkSession, src_dir: str, version: str, stop_after: str | None = None,
+              constrained: bool = False) -> tuple[list[dict], dict[str, str]]:
     """Write every table of one load into ``version``; resume from finished tables.
 
     Returns the audit counts and the paths of the written tables.  Raises
     KeyCheckError on a repeated or NULL key; the version is then never
     published.  ``stop_after`` ends the run after the named table (to stage a
-    resumable partial load).
+    resumable partial load).  ``constrained`` keeps only rows on which the value
+    rules hold, and only orders whose customer is stored.
     """
     raw = read_extracts(spark, src_dir)
     parents: dict[str, DataFrame] = {}
@@ -248,7 +250,9 @@ def load_into(spark: SparkSession, src_dir: str, version: str, stop_after: str |
             # Kept (memory, spilling to disk) while this table's stored rows,
             # quarantine and parked orphans are written: one pass over the raw
             # rows and their joins.  Lost blocks are recomputed from lineage.
-            ann = L.annotate_table(t, raw, parents).persist(StorageLevel.MEMORY_AND_DISK)
+            if constrained and t == "orders":
+                parents[CUSTOMER_RECORDS] = parents["customers"]
+            ann = L.annotate_table(t, raw, parents, rules=constrained).persist(StorageLevel.MEMORY_AND_DISK)
             obs = Observation(f"load_{t}_{attempt}")
             L.stored(ann.observe(obs, *L.audit_row(ann)), t).write.parquet(tdir)
             row = dict(obs.get)
@@ -257,7 +261,7 @@ def load_into(spark: SparkSession, src_dir: str, version: str, stop_after: str |
             # empty ones are not written.
             if row["invalid"]:
                 qdir = f"{version}/_quarantine/{t}/attempt-{attempt}"
-                L.quarantined(ann, t).write.parquet(qdir)
+                L.quarantined_raw(ann, raw[t]).write.parquet(qdir)
                 row["paths"]["_quarantine"] = qdir
             if t in CHILD_TABLES and row["orphans"]:
                 # Raw rows whose parent was missing are parked, so a later batch
@@ -286,17 +290,26 @@ def load_into(spark: SparkSession, src_dir: str, version: str, stop_after: str |
     return counts, paths
 
 
-def load_all(spark: SparkSession, src_dir: str, root: str, fresh: bool = False) -> DataFrame:
+class RuleError(ValueError):
+    """Stored tables break a declared rule; nothing was published."""
+
+
+def load_all(spark: SparkSession, src_dir: str, root: str, fresh: bool = False, constrained: bool = False) -> DataFrame:
     """Load all nine extracts parents first into the warehouse at ``root``; return the audit.
 
     The version folder is named after the extracts' fingerprint, so a run that
     was stopped part-way resumes where it stopped; ``fresh`` forces a new
     version (a full rebuild).  Nothing becomes visible until every table has
-    passed its key check.
+    passed its key check.  ``constrained`` loads tables on which every declared
+    key, reference and value rule holds, and checks all of them before publishing.
     """
-    label = f"load-{source_fingerprint(spark, src_dir)}"
+    label = f"{'constrained' if constrained else 'load'}-{source_fingerprint(spark, src_dir)}"
     version = new_version(root, label) if fresh else f"{root}/{label}"
-    counts, paths = load_into(spark, src_dir, version)
+    counts, paths = load_into(spark, src_dir, version, constrained=constrained)
+    if constrained:
+        broken = integrity.integrity_report({t: read_table(spark, t, p) for t, p in paths.items()}).where("NOT passed").collect()
+        if broken:
+            raise RuleError(", ".join(f"{r.rule_name}: {r.violations} rows" for r in broken))
     # Loading extracts again that are already part of the warehouse keeps what was added since.
     if fresh or f"load_all {label}" not in published_notes(spark, root):
         parked = {c["table_name"]: [c["paths"]["_orphans"]] for c in counts if "_orphans" in c["paths"]}
@@ -304,6 +317,35 @@ def load_all(spark: SparkSession, src_dir: str, root: str, fresh: bool = False)
     return audit_frame(spark, counts)
 
 
+def stored_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Every row that the current load quarantined: its table, failing columns and all raw values as text."""
+    out = spark.createDataFrame([], "table_name string, failing_columns array<string>, raw_values array<string>")
+    for row in current_manifest(spark, root)["audit"]:
+        if path := row["paths"].get("_quarantine"):
+            t = row["table_name"]
+            df = spark.read.schema(f"{RAW_SCHEMAS[t]}, {L.PROBLEMS} {L.PROBLEM_TYPE}").parquet(path)
+            columns = [(name, kind) for name, kind in df.dtypes if name != L.PROBLEMS]
+            failing = F.filter(F.array(*[F.lit(name) for name, _ in columns]), lambda c: F.array_contains(f"{L.PROBLEMS}.column", c))
+            values = [F.when(F.isnan(name), "NaN").otherwise(decimal_text(name)) if kind == "double" else F.col(name).cast("string") for name, kind in columns]
+            out = out.unionByName(df.select(F.lit(t).alias("table_name"), failing.alias("failing_columns"), F.array(*values).alias("raw_values")))
+    return out
+
+
+def load_payments_with_cents(spark: SparkSession, src_dir: str, orders: DataFrame, root: str) -> DataFrame:
+    """Write payments of ``orders`` with their cents below ``root``, check their key, and return them as stored.
+
+    The quarantine and the audit counts (orphans among them) are stored beside the table.
+    """
+    raw = read_extract(spark, src_dir, "payments")
+    ann = L.annotate_payments(raw, orders, keep_cents=True)
+    table = L.stored(ann, "payments")
+    assert_key(table, ["order_id", "payment_sequential"], "payments")
+    table.write.parquet(f"{root}/payments")
+    L.quarantined_raw(ann, raw).write.parquet(f"{root}/_quarantine/payments")
+    ann.agg(*L.audit_row(ann)).write.parquet(f"{root}/_audit/payments")
+    return spark.read.schema(table.schema).parquet(f"{root}/payments")
+
+
 def audit_from_annotations(annotated: Mapping[str, DataFrame]) -> DataFrame:
     """The load audit computed directly from annotated plans (one row per table)."""
     parts = [annotated[t].agg(*L.audit_row(annotated[t])).select(F.lit(t).alias("table_name"), "*") for t in TABLES]

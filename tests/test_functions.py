@@ -71,8 +71,8 @@ def test_haversine_box_case(spark):
 
 
 def test_decimal_text_shortest_form(spark):
-    df = spark.createDataFrame([(40.9,), (1e10,), (32768.5,), (-2.0,), (float("nan"),)], "v double")
-    assert [r.t for r in df.select(decimal_text("v").alias("t")).collect()] == ["40.9", "10000000000.0", "32768.5", "-2.0", "nan"]
+    df = spark.createDataFrame([(40.9,), (1e10,), (32768.5,), (-2.0,), (float("nan"),), (1.25e-7,), (-1.5e20,)], "v double")
+    assert [r.t for r in df.select(decimal_text("v").alias("t")).collect()] == ["40.9", "10000000000.0", "32768.5", "-2.0", "nan", "0.000000125", "-150000000000000000000.0"]
 
 
 @pytest.mark.parametrize("raw,canon", [("  SÃO  Rita ", "sao rita"), ("São Paulo", "sao paulo"), ("SAO\tPAULO", "sao paulo")])

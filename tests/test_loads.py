@@ -9,7 +9,7 @@ import pytest
 from marketlake.model import RAW_NAME, RAW_SCHEMAS, TABLES
 from marketlake.operators.keys import KeyCheckError
 from marketlake.plans import integrity, reports
-from marketlake.plans.warehouse import Warehouse, audit_from_annotations, current_manifest, load_all
+from marketlake.plans.warehouse import Warehouse, audit_from_annotations, current_manifest, load_all, stored_quarantine
 
 T0 = dt.datetime(2017, 3, 1, 10, 0, 0)
 
@@ -168,3 +168,25 @@ def test_period_and_lateness_boundaries(spark):
     assert paid == {"o_end": None}
     late = {r.order_id: r.days_late for r in reports.late_deliveries(w).collect()}
     assert late == {"o_late": 1.5}
+
+
+def test_constrained_load_satisfies_every_rule(spark):
+    odd = {k: list(v) for k, v in BASE.items()}
+    odd["payments"] = BASE["payments"] + [("o1", 3, "voucher", -1, 5.0), ("o1", 4, "voucher", 1, -0.4)]
+    odd["reviews"] = BASE["reviews"] + [("r3", "o1", 6, None, None, T0, T0)]
+    src, root = write_extracts(spark, odd, tempfile.mkdtemp(prefix="rules-")), tempfile.mkdtemp(prefix="wh-")
+    audit = {r.table_name: r for r in load_all(spark, src, root, constrained=True).collect()}
+    # o2 names a record of c2 that was dropped as a repeated person; -0.4 is stored as 0
+    assert (audit["orders"].orphans, audit["orders"].loaded) == (2, 2)
+    assert (audit["payments"].orphans, audit["payments"].invalid, audit["payments"].loaded) == (1, 1, 3)
+    assert audit["reviews"].invalid == 1
+    assert integrity.integrity_report(Warehouse.read(spark, root)).where("NOT passed").count() == 0
+
+
+def test_quarantine_keeps_raw_rows(spark, wh):
+    _, src = wh
+    root = tempfile.mkdtemp(prefix="wh-")
+    load_all(spark, src, root)
+    rows = {r.table_name: (r.failing_columns, r.raw_values) for r in stored_quarantine(spark, root).collect()}
+    assert rows["products"] == (["product_width_cm"], ["p5", "cat_b", "40.9", None, "-2.7", "1.0", "1.0", "1.0", "3000000000.0"])
+    assert rows["customers"] == (["customer_zip_code_prefix"], ["c3", "u3", "123456", "z", "SP"])

@@ -16,6 +16,7 @@ VIEWS = [
     "item_shipping_distance", "seller_scorecard", "state_flow_matrix", "customer_repeat_purchase", "cohort_retention",
     "freight_share_by_state", "geolocation_outliers", "seller_location_coverage", "monthly_kpis",
     "review_response_time", "top_products_by_month", "top_sellers_by_state", "order_item_facts", "sellers_near_customers", "integrity_report", "key_inventory", "quarantine_summary",
+    "load_payments_cents", "customer_value_scores", "customer_address_history", "address_fill",
 ]
 
 
