@@ -54,8 +54,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The model is read from the folder that the environment variable TOKENIZER_DIR names.
     """
     codec = SentencePieceCodec(spark, os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    encoded = docs.select("doc_id", "text", codec.encode(F.col("text")).alias("ids"))
-    return encoded.select("doc_id", "ids", codec.decode(F.col("ids")).eqNullSafe(F.col("text")).alias("round_trip"))
+    return docs.select("doc_id", codec.encode_and_verify(F.col("text")).alias("encoded")).select("doc_id", "encoded.ids", "encoded.round_trip")
 
 
 STAGES = [

@@ -209,6 +209,33 @@ def check_parity(encoder: BatchEncoder, reference: sentencepiece.SentencePiecePr
             raise ValueError(f"the two libraries encode this text differently: {text[:200]!r}")
 
 
+def _encode(encoder: BatchEncoder, texts: pa.Array) -> pa.Array:
+    """Ids of each text, a portion of texts at a time."""
+    ids, sizes, at = [], [], 0
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    while at < len(texts):
+        upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BATCH_BYTES)))
+        for out, part in zip((ids, sizes), encoder.encode([x or "" for x in texts[at:upto].to_pylist()])):
+            out.append(part)
+        at = upto
+    offsets = np.concatenate([[0], *sizes]).cumsum().astype(np.int32)
+    null = texts.is_null() if texts.null_count else None
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, dtype=np.int32), *ids])), mask=null)
+
+
+def _decode(encoder: BatchEncoder, ids: pa.Array) -> pa.Array:
+    """The text of each list of ids, a portion of lists at a time."""
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    flat, at, texts = ids.flatten().to_numpy(), 0, []
+    while at < len(ids):
+        begin = ends[at - 1] if at else 0
+        upto = max(at + 1, int(np.searchsorted(ends, begin + BATCH_BYTES // 4)))
+        texts.append(encoder.decode(flat[begin : ends[upto - 1]], np.concatenate([[0], ends[at:upto] - begin])))
+        at = upto
+    out = pa.concat_arrays(texts).cast(pa.string()) if texts else pa.array([], type=pa.string())
+    return pc.if_else(ids.is_null(), None, out)
+
+
 class SentencePieceCodec:
     """Column functions that turn texts into piece ids and back.
 
@@ -221,46 +248,52 @@ class SentencePieceCodec:
             self.model = spark.sparkContext.broadcast(file.read())
         self.path, self.threads = model_path, threads
 
-    def encode(self, text: Column) -> Column:
-        """Ids as ``array<int>``: null for a null text, none for an empty one. Whole texts, no special tokens."""
+    def _checked_encoder(self):
+        """A function for tasks: the encoder, compared with the reference library on a task's first texts."""
         model, path, threads = self.model, self.path, self.threads
         checked: list[bool] = []
 
-        def run(texts: pa.Array) -> pa.Array:
+        def ready(texts: pa.Array) -> BatchEncoder:
             os.environ["RAYON_NUM_THREADS"], os.environ["TOKENIZERS_PARALLELISM"] = str(threads), "true"
             encoder, reference = _backends(path, model.value)
             if not checked:
                 check_parity(encoder, reference, [x for x in texts[:PARITY_TEXTS].to_pylist() if x])
                 checked.append(True)
-            ids, sizes, at = [], [], 0
-            ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-            while at < len(texts):
-                upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BATCH_BYTES)))
-                for out, part in zip((ids, sizes), encoder.encode([x or "" for x in texts[at:upto].to_pylist()])):
-                    out.append(part)
-                at = upto
-            offsets = np.concatenate([[0], *sizes]).cumsum().astype(np.int32)
-            null = texts.is_null() if texts.null_count else None
-            return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, dtype=np.int32), *ids])), mask=null)
+            return encoder
+
+        return ready
+
+    def encode(self, text: Column) -> Column:
+        """Ids as ``array<int>``: null for a null text, none for an empty one. Whole texts, no special tokens."""
+        ready = self._checked_encoder()
+
+        def run(texts: pa.Array) -> pa.Array:
+            return _encode(ready(texts), texts)
 
         # marked so that Spark encodes once where several columns use the ids
         return F.arrow_udf(run, "array<int>").asNondeterministic()(text)
 
+    def encode_and_verify(self, text: Column) -> Column:
+        """A struct of ``ids``, as by ``encode``, and ``round_trip``: whether these decode to the text (true for null).
+
+        One Python worker per task does both, so that memory holds the vocabulary and the texts once.
+        """
+        ready = self._checked_encoder()
+
+        def run(texts: pa.Array) -> pa.Array:
+            encoder = ready(texts)
+            ids = _encode(encoder, texts)
+            same = pc.fill_null(pc.equal(_decode(encoder, ids).cast(texts.type), texts), True)
+            return pa.StructArray.from_arrays([ids, same], names=["ids", "round_trip"])
+
+        return F.arrow_udf(run, "struct<ids:array<int>,round_trip:boolean>").asNondeterministic()(text)
+
     def decode(self, ids: Column) -> Column:
         """The normalised text that the ids stand for; null for null, empty for none."""
         model, path = self.model, self.path
 
         def run(ids: pa.Array) -> pa.Array:
-            encoder, _ = _backends(path, model.value)
-            ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
-            flat, at, texts = ids.flatten().to_numpy(), 0, []
-            while at < len(ids):
-                begin = ends[at - 1] if at else 0
-                upto = max(at + 1, int(np.searchsorted(ends, begin + BATCH_BYTES // 4)))
-                texts.append(encoder.decode(flat[begin : ends[upto - 1]], np.concatenate([[0], ends[at:upto] - begin])))
-                at = upto
-            out = pa.concat_arrays(texts).cast(pa.string()) if texts else pa.array([], type=pa.string())
-            return pc.if_else(ids.is_null(), None, out)
+            return _decode(_backends(path, model.value)[0], ids)
 
         return F.arrow_udf(run, "string")(ids)
 
@@ -271,5 +304,5 @@ def encode_documents(spark, folder: str) -> DataFrame:
     The model is ``MODEL_FILE`` in the folder that the environment variable TOKENIZER_DIR names.
     """
     codec = SentencePieceCodec(spark, os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    docs = table(spark, folder, "documents").select("doc_id", "text", codec.encode(F.col("text")).alias("ids"))
-    return docs.select("doc_id", F.coalesce(F.size("ids"), F.lit(0)).cast("bigint").alias("n_pieces"), "ids", codec.decode(F.col("ids")).eqNullSafe(F.col("text")).alias("round_trip"))
+    docs = table(spark, folder, "documents").select("doc_id", codec.encode_and_verify(F.col("text")).alias("encoded"))
+    return docs.select("doc_id", F.coalesce(F.size("encoded.ids"), F.lit(0)).cast("bigint").alias("n_pieces"), "encoded.ids", "encoded.round_trip")
