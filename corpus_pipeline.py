@@ -54,7 +54,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     The model is read from the folder that the environment variable TOKENIZER_DIR names.
     """
     codec = SentencePieceCodec(spark, os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    return docs.select("doc_id", codec.encode_and_verify(F.col("text")).alias("encoded")).select("doc_id", "encoded.ids", "encoded.round_trip")
+    return codec.encode_and_verify(docs)
 
 
 STAGES = [

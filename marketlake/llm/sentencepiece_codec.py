@@ -179,7 +179,6 @@ class BatchEncoder:
         bounds = np.concatenate([[0], np.cumsum(np.fromiter(map(len, words), dtype=np.int64, count=len(words)))])
         return ids, np.diff(ends[bounds])
 
-
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """Texts for the ids between one bound and the next."""
         widths = self.widths[ids]
@@ -209,15 +208,22 @@ def check_parity(encoder: BatchEncoder, reference: sentencepiece.SentencePiecePr
             raise ValueError(f"the two libraries encode this text differently: {text[:200]!r}")
 
 
-def _encode(encoder: BatchEncoder, texts: pa.Array) -> pa.Array:
-    """Ids of each text, a portion of texts at a time."""
-    ids, sizes, at = [], [], 0
+def _portions(texts: pa.Array) -> Iterator[tuple[int, int]]:
+    """Ranges of texts of about BATCH_BYTES each, a longer text alone."""
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    at = 0
     while at < len(texts):
         upto = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + BATCH_BYTES)))
+        yield at, upto
+        at = upto
+
+
+def _encode(encoder: BatchEncoder, texts: pa.Array) -> pa.Array:
+    """Ids of each text, a portion of texts at a time."""
+    ids, sizes = [], []
+    for at, upto in _portions(texts):
         for out, part in zip((ids, sizes), encoder.encode([x or "" for x in texts[at:upto].to_pylist()])):
             out.append(part)
-        at = upto
     offsets = np.concatenate([[0], *sizes]).cumsum().astype(np.int32)
     null = texts.is_null() if texts.null_count else None
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([np.zeros(0, dtype=np.int32), *ids])), mask=null)
@@ -273,20 +279,25 @@ class SentencePieceCodec:
         # marked so that Spark encodes once where several columns use the ids
         return F.arrow_udf(run, "array<int>").asNondeterministic()(text)
 
-    def encode_and_verify(self, text: Column) -> Column:
-        """A struct of ``ids``, as by ``encode``, and ``round_trip``: whether these decode to the text (true for null).
+    def encode_and_verify(self, docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+        """One row per document: the id, ``ids`` as by ``encode``, and ``round_trip``: whether these decode to the text (true for null).
 
-        One Python worker per task does both, so that memory holds the vocabulary and the texts once.
+        Other columns are left out. Tasks hand their results on in portions of about BATCH_BYTES of text, so memory holds the ids and the decoded texts
+        of one portion (a very long text is a portion of its own).
         """
         ready = self._checked_encoder()
 
-        def run(texts: pa.Array) -> pa.Array:
-            encoder = ready(texts)
-            ids = _encode(encoder, texts)
-            same = pc.fill_null(pc.equal(_decode(encoder, ids).cast(texts.type), texts), True)
-            return pa.StructArray.from_arrays([ids, same], names=["ids", "round_trip"])
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                encoder = ready(batch.column(1))
+                for at, upto in _portions(batch.column(1)):
+                    part = batch.slice(at, upto - at)
+                    ids = _encode(encoder, part.column(1))
+                    same = pc.fill_null(pc.equal(_decode(encoder, ids).cast(part.column(1).type), part.column(1)), True)
+                    yield pa.RecordBatch.from_arrays([part.column(0), ids, same], names=[id_col, "ids", "round_trip"])
 
-        return F.arrow_udf(run, "struct<ids:array<int>,round_trip:boolean>").asNondeterministic()(text)
+        rows = docs.select(docs[id_col], docs[text_col])
+        return rows.mapInArrow(run, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, ids array<int>, round_trip boolean")
 
     def decode(self, ids: Column) -> Column:
         """The normalised text that the ids stand for; null for null, empty for none."""
@@ -304,5 +315,5 @@ def encode_documents(spark, folder: str) -> DataFrame:
     The model is ``MODEL_FILE`` in the folder that the environment variable TOKENIZER_DIR names.
     """
     codec = SentencePieceCodec(spark, os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
-    docs = table(spark, folder, "documents").select("doc_id", codec.encode_and_verify(F.col("text")).alias("encoded"))
-    return docs.select("doc_id", F.coalesce(F.size("encoded.ids"), F.lit(0)).cast("bigint").alias("n_pieces"), "encoded.ids", "encoded.round_trip")
+    encoded = codec.encode_and_verify(table(spark, folder, "documents"))
+    return encoded.select("doc_id", F.coalesce(F.size("ids"), F.lit(0)).cast("bigint").alias("n_pieces"), "ids", "round_trip")

@@ -31,12 +31,19 @@ def test_codec_agrees_with_the_reference_library(spark, documents):
     path = os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE)
     texts = ODD_TEXTS + ["  two  spaces ", "<s> is text", "a▁b", "tab\tand\nline", "日本語とemoji🙂🙃", "\x00"]
     codec, reference = SentencePieceCodec(spark, path), sentencepiece.SentencePieceProcessor(model_file=path)
-    rows = documents(texts).select("doc_id", "text", codec.encode(F.col("text")).alias("ids")).select("*", codec.decode(F.col("ids")).alias("back"), codec.encode_and_verify(F.col("text")).alias("both")).collect()
+    rows = documents(texts).select("doc_id", codec.encode(F.col("text")).alias("ids")).select("*", codec.decode(F.col("ids")).alias("back")).collect()
+    verified = {r.doc_id: (r.ids, r.round_trip) for r in codec.encode_and_verify(documents(texts)).collect()}
+    assert len(verified) == len(rows) == len(texts)
     for r in rows:
         text = texts[r.doc_id - 1]
         assert r.ids == (None if text is None else reference.encode(text))
         assert r.back == (None if text is None else text.replace("▁", " "))
-        assert (r.both.ids, r.both.round_trip) == (r.ids, r.back == text)
+        assert verified[r.doc_id] == (r.ids, r.back == text)
+
+
+def test_codec_takes_empty_tables(spark, documents):
+    codec = SentencePieceCodec(spark, os.path.join(os.environ["TOKENIZER_DIR"], MODEL_FILE))
+    assert codec.encode_and_verify(documents([])).count() == 0
 
 
 def test_flow_is_cheapest_for_all_small_cases():
