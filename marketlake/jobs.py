@@ -459,13 +459,8 @@ def load_restart(spark: SparkSession, src_dir: str) -> DataFrame:
 
 
 def prefix_centroids(spark: SparkSession, src_dir: str) -> DataFrame:
-    """Write the centroid table for reuse by distance reports and return it as stored."""
-    from marketlake.plans import insights
-    from marketlake.session import new_run_dir
-
-    path = f"{new_run_dir(spark, 'centroids')}/prefix_centroids"
-    insights.prefix_centroid_table(stored_warehouse(spark, src_dir)).write.parquet(path)
-    return spark.read.schema("zip_code_prefix string, lat double, lng double, samples bigint").parquet(path)
+    """The centroid table that the load stores for distance reports."""
+    return stored_warehouse(spark, src_dir)["prefix_centroids"]
 
 
 def order_item_facts(spark: SparkSession, src_dir: str) -> DataFrame:

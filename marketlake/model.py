@@ -8,6 +8,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+#: Columns that readers add to raw rows: the position in file order, and values that their type can't hold.
+SEQ, UNREADABLE = "_seq", "_unreadable"
+PROBLEM_TYPE = "array<struct<column:string,value:string>>"
+
 # Values that mean "missing" in text columns.  A value equal to one of these
 # exactly (case-sensitive, untrimmed) is treated as NULL.
 MISSING_TOKENS = (

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlake.functions import elapsed_days, elapsed_micros, exact_mean_2dp, haversine_km, month_start
-from marketlake.operators.geo import prefix_centroids
 from marketlake.functions.text import canonical_city
 from marketlake.operators.ranking import count_smaller, top_k_per_group
 
@@ -155,7 +154,7 @@ def order_status_by_month(t: Tables) -> DataFrame:
 
 def _centroids(t: Tables) -> DataFrame:
     """Prefix centroids; at most one row per five-digit prefix (100,000), so always small enough to broadcast."""
-    return F.broadcast(prefix_centroids(t["geolocation"]))
+    return F.broadcast(t["prefix_centroids"])
 
 
 def item_shipping_distance(t: Tables) -> DataFrame:
@@ -394,11 +393,6 @@ def order_item_facts(t: Tables) -> DataFrame:
                     "product_category_name", "english_name", "order_paid", "order_score")
 
 
-def prefix_centroid_table(t: Tables) -> DataFrame:
-    """One centroid per padded prefix from all loaded samples."""
-    return prefix_centroids(t["geolocation"])
-
-
 def sellers_near_customers(t: Tables, km: float = 50.0) -> DataFrame:
     """Per stored customer with a centroid: sellers within ``km`` and the nearest seller with its distance.
 
@@ -408,7 +402,7 @@ def sellers_near_customers(t: Tables, km: float = 50.0) -> DataFrame:
     """
     from marketlake.operators.geo import count_within, nearest_target
 
-    cents = prefix_centroids(t["geolocation"]).filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    cents = t["prefix_centroids"].filter(F.col("lat").isNotNull() & F.col("lng").isNotNull())
     sp = t["sellers"].join(cents, F.col("seller_zip_code_prefix") == F.col("zip_code_prefix")).groupBy("zip_code_prefix").agg(
         F.first("lat").alias("lat"), F.first("lng").alias("lng"), F.count(F.lit(1)).alias("weight"), F.min("seller_id").alias("tid"))
     cust = t["customers"].join(cents, F.col("customer_zip_code_prefix") == F.col("zip_code_prefix")).select(

@@ -35,10 +35,12 @@ from marketlake.model import (
     NON_NEGATIVE_RULES,
     PREFIX_COLUMN,
     PRIMARY_KEYS,
+    PROBLEM_TYPE,
     PRODUCT_MEASURES,
     RANGE_RULES,
     SCHEMAS,
     TEXT_LIMITS,
+    UNREADABLE,
     column_names,
 )
 from marketlake.operators.keys import assert_key, flag_parent, mark_first
@@ -48,7 +50,6 @@ FATE = "_fate"
 PROBLEMS = "_problems"
 MISSING = "_missing"
 LOADED, BLANK, ORPHAN, DUPLICATE, INVALID = "loaded", "blank", "orphan", "duplicate", "invalid"
-PROBLEM_TYPE = "array<struct<column:string,value:string>>"
 
 
 def _problem(cond: Column, column: str, raw_text: Column) -> Column:
@@ -103,6 +104,7 @@ def _cleaned(raw: DataFrame, table: str, token_cols, extra: dict[str, Column] |
     """One projection: tokens to NULL in ``token_cols``, typed replacements in ``extra``, and the problem list.
 
     Every expression reads the raw columns, so problems report raw values.
+    Values that the reader of the extract could not type are problems too.
     """
     extra = extra or {}
     out = []
@@ -114,7 +116,10 @@ def _cleaned(raw: DataFrame, table: str, token_cols, extra: dict[str, Column] |
         else:
             out.append(F.col(c))
     probs = _length_problems(table) + (problems or [])
-    return raw.select(*out, _problems(probs).alias(PROBLEMS))
+    found = _problems(probs)
+    if UNREADABLE in raw.columns:
+        found = F.concat(F.coalesce(found, F.array().cast(PROBLEM_TYPE)), F.coalesce(UNREADABLE, F.array().cast(PROBLEM_TYPE)))
+    return raw.select(*out, found.alias(PROBLEMS))
 
 
 def _located(raw: DataFrame, table: str) -> DataFrame:
@@ -235,7 +240,7 @@ def stored(annotated: DataFrame, table: str) -> DataFrame:
 
 def quarantined_raw(annotated: DataFrame, raw: DataFrame) -> DataFrame:
     """Quarantined rows as they stood in the extract, with the failing columns and their raw values."""
-    return raw.join(annotated.filter(F.col(FATE) == INVALID).select(SEQ, PROBLEMS), SEQ).drop(SEQ)
+    return raw.join(annotated.filter(F.col(FATE) == INVALID).select(SEQ, PROBLEMS), SEQ).drop(SEQ, UNREADABLE)
 
 
 def quarantined(annotated: DataFrame, table: str) -> DataFrame:

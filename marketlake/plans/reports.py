@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.functions import elapsed_days, elapsed_micros, exact_mean_2dp, haversine_km
-from marketlake.operators.geo import bounding_box, prefix_centroids
+from marketlake.operators.geo import bounding_box
 
 Tables = Mapping[str, DataFrame]
 
@@ -176,7 +176,7 @@ def delivery_time_by_state(t: Tables) -> DataFrame:
 
 def seller_centroids(t: Tables) -> DataFrame:
     """Each seller placed at the centroid of its prefix; sellers without samples drop out."""
-    cents = prefix_centroids(t["geolocation"])
+    cents = t["prefix_centroids"]
     return t["sellers"].select("seller_id", "seller_zip_code_prefix").join(
         cents, F.col("seller_zip_code_prefix") == F.col("zip_code_prefix")).select("seller_id", "lat", "lng")
 

@@ -26,17 +26,20 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.functions.numeric import decimal_text
-from marketlake.model import RAW_SCHEMAS, TABLES, ddl
+from marketlake.model import PROBLEM_TYPE, RAW_SCHEMAS, TABLES, ddl
+from marketlake.operators.geo import prefix_centroids
 from marketlake.operators.keys import assert_key
 from marketlake.plans import integrity
 from marketlake.plans import loads as L
 from marketlake.sources import fs
-from marketlake.sources.extracts import SEQ, extract_path, read_extract, read_extracts
+from marketlake.sources.extracts import SEQ, found_path, read_extract, read_extracts
 
 # Valid customer records, deduplicated ones included: maps every offered
 # customer_id to its person.  Stored beside the nine tables.
 CUSTOMER_RECORDS = "customer_records"
 STORED = (*TABLES, CUSTOMER_RECORDS)
+# One row per postal prefix, stored with the location samples that it sums up.
+CENTROIDS = "prefix_centroids"
 # Tables whose rows can be dropped for a missing parent.
 CHILD_TABLES = ("products", "orders", "order_items", "payments", "reviews")
 AUDIT_COLUMNS = ("table_name", "rows_read", "blank", "orphans", "duplicates", "invalid", "loaded")
@@ -44,6 +47,8 @@ AUDIT_SCHEMA = "table_name string, rows_read bigint, blank bigint, orphans bigin
 
 
 def _schema_of(table: str) -> str:
+    if table == CENTROIDS:
+        return "zip_code_prefix string, lat double, lng double, samples bigint"
     return ddl("customers" if table == CUSTOMER_RECORDS else table)
 
 
@@ -104,6 +109,8 @@ class Warehouse(Mapping):
     def __getitem__(self, name: str) -> DataFrame:
         if isinstance(self._tables, dict) and name in self._tables:
             return self._tables[name]
+        if name == CENTROIDS:
+            return prefix_centroids(self["geolocation"])
         if isinstance(self.annotated, _LazyAnnotations):
             return self.annotated.stored(name)
         return self._tables[name]
@@ -191,10 +198,13 @@ def publish(spark: SparkSession, root: str, tables: Mapping[str, object], note:
     """Make ``tables`` (name -> path or list of paths) current by adding the next numbered manifest.
 
     Tables not named keep the paths of the current manifest, unless ``replace``
-    makes the new manifest list exactly ``tables``.
+    makes the new manifest list exactly ``tables``.  New location samples retire
+    the stored centroids; unless ``tables`` brings new ones, readers derive them.
     """
     cur = current_manifest(spark, root)
     merged = dict(cur["tables"]) if cur and not replace else {}
+    if "geolocation" in tables:
+        merged.pop(CENTROIDS, None)
     merged.update(tables)
     number = (cur["number"] + 1) if cur else 1
     kept_parked = dict(cur.get("parked", {})) if cur and not replace else {}
@@ -215,7 +225,8 @@ def source_fingerprint(spark: SparkSession, src_dir: str) -> str:
     """Identifies one set of extracts by the names, sizes and times of their files."""
     h = hashlib.sha1()
     for t in TABLES:
-        for path, size, mtime in fs.list_files(spark, extract_path(src_dir, t)) or [(extract_path(src_dir, t), -1, -1)]:
+        found = found_path(spark, src_dir, t)
+        for path, size, mtime in fs.list_files(spark, found) or [(found, -1, -1)]:
             h.update(f"{path}|{size}|{mtime}\n".encode())
     return h.hexdigest()[:16]
 
@@ -274,6 +285,10 @@ def load_into(spark: SparkSession, src_dir: str, version: str, stop_after: str |
                 L.valid_customer_records(ann).write.parquet(cdir)
                 row["paths"][CUSTOMER_RECORDS] = cdir
                 assert_key(spark.read.schema(_schema_of(CUSTOMER_RECORDS)).parquet(cdir), ["customer_id"], "customer records")
+            if t == "geolocation":
+                gdir = f"{version}/{CENTROIDS}/attempt-{attempt}"
+                prefix_centroids(read_table(spark, t, tdir)).write.parquet(gdir)
+                row["paths"][CENTROIDS] = gdir
             ann.unpersist()
             L.check_keys(t, spark.read.schema(ddl(t)).parquet(tdir))
             row["table_name"] = t
@@ -323,10 +338,12 @@ def stored_quarantine(spark: SparkSession, root: str) -> DataFrame:
     for row in current_manifest(spark, root)["audit"]:
         if path := row["paths"].get("_quarantine"):
             t = row["table_name"]
-            df = spark.read.schema(f"{RAW_SCHEMAS[t]}, {L.PROBLEMS} {L.PROBLEM_TYPE}").parquet(path)
+            df = spark.read.schema(f"{RAW_SCHEMAS[t]}, {L.PROBLEMS} {PROBLEM_TYPE}").parquet(path)
             columns = [(name, kind) for name, kind in df.dtypes if name != L.PROBLEMS]
             failing = F.filter(F.array(*[F.lit(name) for name, _ in columns]), lambda c: F.array_contains(f"{L.PROBLEMS}.column", c))
             values = [F.when(F.isnan(name), "NaN").otherwise(decimal_text(name)) if kind == "double" else F.col(name).cast("string") for name, kind in columns]
+            # a value that its type can't hold is only in the list of problems
+            values = [F.coalesce(v, F.expr(f"get(filter({L.PROBLEMS}, p -> p.column = '{name}'), 0).value")) for v, (name, _) in zip(values, columns)]
             out = out.unionByName(df.select(F.lit(t).alias("table_name"), failing.alias("failing_columns"), F.array(*values).alias("raw_values")))
     return out
 
@@ -369,6 +386,8 @@ def write_version(spark: SparkSession, source: Warehouse, changed: Mapping[str,
         df.write.parquet(p)
         paths[name] = p
     base = dict(source.manifest.get("tables", {})) if root != source.root else {}
+    if "geolocation" in changed:
+        base.pop(CENTROIDS, None)
     base.update(paths)
     parked = source.manifest.get("parked") if root != source.root else None
     publish(spark, root, base, note=note, replace=root != source.root, parked=parked)

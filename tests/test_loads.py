@@ -5,11 +5,13 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.model import RAW_NAME, RAW_SCHEMAS, TABLES
 from marketlake.operators.keys import KeyCheckError
 from marketlake.plans import integrity, reports
 from marketlake.plans.warehouse import Warehouse, audit_from_annotations, current_manifest, load_all, stored_quarantine
+from marketlake.sources.csv import read_csv_extract
 
 T0 = dt.datetime(2017, 3, 1, 10, 0, 0)
 
@@ -190,3 +192,35 @@ def test_quarantine_keeps_raw_rows(spark, wh):
     rows = {r.table_name: (r.failing_columns, r.raw_values) for r in stored_quarantine(spark, root).collect()}
     assert rows["products"] == (["product_width_cm"], ["p5", "cat_b", "40.9", None, "-2.7", "1.0", "1.0", "1.0", "3000000000.0"])
     assert rows["customers"] == (["customer_zip_code_prefix"], ["c3", "u3", "123456", "z", "SP"])
+
+
+def test_csv_extracts_load_like_parquet(spark):
+    """Both kinds of extracts give the same tables; values that their type can't hold go to the quarantine with their text."""
+    plain, text = (tempfile.mkdtemp(prefix="loads-") for _ in range(2))
+    write_extracts(spark, BASE, plain)
+    for t in TABLES:
+        df = spark.createDataFrame(BASE[t], RAW_SCHEMAS[t])
+        if t == "order_items":  # one more item, with a price made unreadable for the test
+            df = df.select(*[F.col(c).cast("string") for c in df.columns]).unionByName(spark.createDataFrame(
+                [("o2", "9", "p1", "s1", "2017-03-01 10:00:00", "12,x", "NA")], df.columns))
+        # columns are found by name, in any order
+        df.select(*reversed(df.columns)).coalesce(1).write.options(header=True, escape='"').csv(os.path.join(text, RAW_NAME[t] + ".csv"))
+    roots = [tempfile.mkdtemp(prefix="loads-") for _ in range(2)]
+    audits = [{r.table_name: r for r in load_all(spark, src, root).collect()} for src, root in zip((plain, text), roots)]
+    a, b = (Warehouse.read(spark, root) for root in roots)
+    for t in TABLES:
+        one, other = (sorted(tuple("" if v is None else str(v).replace("\r\n", "\n") for v in r) for r in w[t].collect()) for w in (a, b))
+        assert one == other and len(one) == audits[1][t].loaded
+    assert audits[1]["order_items"].invalid == audits[0]["order_items"].invalid + 1
+    bad = [r for r in stored_quarantine(spark, roots[1]).collect() if r.table_name == "order_items" and "12,x" in r.raw_values]
+    assert [r.failing_columns for r in bad] == [["price"]]
+
+
+def test_csv_rows_keep_their_order(spark):
+    folder = tempfile.mkdtemp(prefix="loads-")
+    names = [f"{i:05d}" for i in range(500)]
+    for at in (0, 250):
+        with open(os.path.join(folder, f"part-{at:03d}.csv"), "w") as file:
+            file.write("﻿product_category_name,product_category_name_english\n" + "".join(f"{n},x\n" for n in names[at : at + 250]))
+    rows = read_csv_extract(spark, folder, "categories").orderBy("_seq").collect()
+    assert [r.product_category_name for r in rows] == names
