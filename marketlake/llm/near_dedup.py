@@ -2,14 +2,15 @@
 
 Each distinct set of word shingles gets a signature of minimum hashes. The forest holds every signature several
 times, each time sorted by another run of its values, so similar sets stand together where their longest common
-prefix is deep. Regions that share a short prefix are searched; a region with many members is split at deeper
-prefixes until it is small. Inside a region sketches rank the neighbours, and the strongest links that hold it
-together become candidates. Candidates are confirmed on the full sets, and groups are the connected components.
+prefix is deep. Regions that share a short prefix are searched whole: close sketches join their members to clumps.
+Inside a clump the full sets are compared until no pair between two groups is left, so a pair that turns out not to
+be similar never hides another one. Groups are the connected components.
 """
 
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,12 +29,10 @@ SIGNATURE = 128
 TREES = 20
 #: Values of a signature that a tree sorts by, and how many must agree at least.
 DEPTH, MIN_DEPTH = 8, 4
-#: Members of a region whose sketches are all compared.
-REGION = 256
 #: Bits in which the sketches of two linked sets may differ (12.8 are expected at a similarity of 0.8).
 SKETCH_BITS = 27
-#: Spanning forests of candidate links that each region gives.
-FORESTS = 3
+#: Sets and shingles of a block, about; larger clumps are compared block by block.
+BLOCK_SETS, BLOCK_SHINGLES = 1_000, 500_000
 
 _RNG = np.random.default_rng(20)
 _MULTIPLY = _RNG.integers(0, 1 << 31, SIGNATURE, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -88,76 +87,115 @@ def _tree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(low), tree, np.int32)), pa.array([keys[i : i + 2 * DEPTH] for i in range(0, len(keys), 2 * DEPTH)]), batch.column(0), sketch], names=["tree", "key", "id", "sketch"])
 
 
-def _links(sketches: np.ndarray) -> list[tuple[int, int]]:
-    """The closest links that hold the members of a region together, in several forests without common links."""
-    n = len(sketches)
-    if n == 2:
-        return [(0, 1)] if np.bitwise_count(sketches[0] ^ sketches[1]).sum() <= SKETCH_BITS else []
-    apart = np.bitwise_count(sketches[:, None] ^ sketches).sum(axis=2, dtype=np.int16)
-    out = []
-    for _ in range(min(FORESTS, n // 2)):
-        near, parent, left = apart[0].copy(), np.zeros(n, np.int64), np.ones(n, bool)
-        left[0] = False
-        for _ in range(n - 1):
-            new = int(np.argmin(np.where(left, near, 999)))
-            if near[new] <= SKETCH_BITS:
-                out.append((int(parent[new]), new))
-                apart[parent[new], new] = apart[new, parent[new]] = 999
-            left[new] = False
-            closer = apart[new] < near
-            near[closer], parent[closer] = apart[new][closer], new
-    return out
-
-
-def _regions(keys: np.ndarray, begin: int, end: int, depth: int) -> Iterator[tuple[int, int]]:
-    """Ranges of at most REGION sorted keys with the deepest common prefix that is needed for that."""
-    changes = np.flatnonzero((keys[begin + 1 : end, :depth] != keys[begin : end - 1, :depth]).any(axis=1)) + begin + 1
-    for a, b in zip([begin, *changes], [*changes, end]):
-        if b - a > REGION and depth < DEPTH:
-            yield from _regions(keys, a, b, depth + 1)
-        elif b - a > 1:
-            # neighbours that agree on the whole key: overlapping stretches
-            yield from ((i, min(i + REGION, b)) for i in range(a, max(a + 1, b - REGION // 2), REGION // 2))
+def _links(sketches: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Links that hold together all members of a region which a chain of close sketches connects."""
+    left, rest = np.arange(len(sketches)), np.ascontiguousarray(sketches.T)
+    reached: list[int] = []
+    while len(left) > bool(not reached):
+        if not reached:
+            reached, left, rest = [int(left[0])], left[1:], rest[:, 1:]
+        at = reached.pop()
+        near = np.bitwise_count(rest ^ sketches[at][:, None]).sum(axis=0, dtype=np.uint8) <= SKETCH_BITS
+        if near.any():
+            found = left[near].tolist()
+            yield from ((at, i) for i in found)
+            reached += found
+            left, rest = left[~near], rest[:, ~near]
 
 
 def _candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Candidate links among the sorted rows of a partition, each once."""
+    """Links between close sketches among the sorted rows of a partition, which holds whole regions."""
     rest: pa.Table | None = None
 
     def search(rows: pa.Table) -> pa.RecordBatch:
         keys = np.frombuffer(b"".join(rows["key"].to_pylist()), dtype=">u2").reshape(-1, DEPTH)
-        keys = np.column_stack([rows["tree"].to_numpy(), keys])
+        keys = np.column_stack([rows["tree"].to_numpy(), keys[:, :MIN_DEPTH]])
         sketches = np.frombuffer(b"".join(rows["sketch"].to_pylist()), dtype=np.uint64).reshape(len(keys), -1)
-        pairs = [(a + i, a + j) for a, b in _regions(keys, 0, len(keys), MIN_DEPTH + 1) for i, j in _links(sketches[a:b])]
+        bounds = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1).tolist(), len(keys)]
+        pairs = [(a + i, a + j) for a, b in zip(bounds[:-1], bounds[1:]) if b - a > 1 for i, j in _links(sketches[a:b])]
         one, other = (rows["id"].take(pa.array([p[k] for p in pairs], pa.int64())).combine_chunks() for k in (0, 1))
         return pa.RecordBatch.from_arrays([one, other], names=["a", "b"])
 
     for batch in batches:
         rows = pa.Table.from_batches([batch]) if rest is None else pa.concat_tables([rest, pa.Table.from_batches([batch])])
         if rows.num_rows > 20_000:
-            # the last stretch with one short prefix may go on in the next batch
-            heads = [(t, k[: 2 * MIN_DEPTH]) for t, k in zip(rows["tree"][-10_000:].to_pylist(), rows["key"][-10_000:].to_pylist())]
-            cut = rows.num_rows - next((i for i, h in enumerate(reversed(heads)) if h != heads[-1]), len(heads))
-            yield search(rows.slice(0, cut))
-            rows = rows.slice(cut)
+            # the last region may go on in the next batch
+            region = lambda i: (rows["tree"][i].as_py(), rows["key"][i].as_py()[: 2 * MIN_DEPTH])
+            if cut := bisect_left(range(rows.num_rows), region(rows.num_rows - 1), key=region):
+                yield search(rows.slice(0, cut))
+                rows = rows.slice(cut)
         rest = rows
     if rest is not None and rest.num_rows:
         yield search(rest)
 
 
+def similar_links(sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Links that hold together all sets which a chain of similar ones connects; each link is a similar pair.
+
+    A set that was reached is compared with all that weren't, so every pair between two groups is compared.
+    """
+    sizes = np.array([len(x) for x in sets])
+    _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    items, owner, marked = np.split(codes, np.cumsum(sizes)[:-1]), np.repeat(np.arange(len(sets)), sizes), np.zeros(len(counts), bool)
+    left = np.ones(len(sets), bool)
+    # only items that several sets hold can be common ones
+    keep = counts[codes] > 1
+    codes, owner, held = codes[keep], owner[keep], len(sets)
+    for first in range(len(sets)):
+        reached = [first] if left[first] else []
+        left[first] = False
+        while reached and (n := np.count_nonzero(left)):
+            if n < 0.7 * held:
+                keep = left[owner]
+                codes, owner, held = codes[keep], owner[keep], n
+            at = reached.pop()
+            marked[items[at]] = True
+            common = np.bincount(owner[marked[codes]], minlength=len(sets))
+            marked[items[at]] = False
+            near = np.flatnonzero(left & (100 * common >= percent * (sizes + sizes[at] - common))).tolist()
+            left[near] = False
+            yield from ((at, i) for i in near)
+            reached += near
+
+
 def _confirm(size: int, percent: int):
+    """Similar pairs among the texts of each part; rows are sorted by part."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, ids, sets = None, [], []
+
+        def search() -> pa.RecordBatch:
+            pairs = list(similar_links(sets, percent)) if len(sets) > 1 else []
+            return pa.RecordBatch.from_arrays([pa.array([ids[p[k]] for p in pairs], kind) for k in (0, 1)], names=["a", "b"])
+
         for batch in batches:
-            sides = [[shingles(words[b:e], size) for words, bounds in word_hashes(batch.column(i)) for b, e in zip(bounds[:-1], bounds[1:])] for i in (2, 3)]
-            linked = []
-            for one, other in zip(*sides):
-                common = len(np.intersect1d(one, other, assume_unique=True))
-                linked.append(100 * common >= percent * (len(one) + len(other) - common))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(pa.array(linked, pa.bool_()))
+            kind = batch.schema.field(1).type
+            hashed = (shingles(words[b:e], size) for words, bounds in word_hashes(batch.column(2)) for b, e in zip(bounds[:-1], bounds[1:]))
+            for of, ident, items in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), hashed):
+                if of != part:
+                    if len(sets) > 1:
+                        yield search()
+                    part, ids, sets = of, [], []
+                if len(items):
+                    ids.append(ident)
+                    sets.append(items)
+        if len(sets) > 1:
+            yield search()
 
     return run
 
 
+def _parts(clumps: DataFrame) -> DataFrame:
+    """(id, part) from (id, component, n_shingles): any two sets of a clump are together in at least one part.
+
+    A large clump is dealt into blocks, and each two blocks make a part. Parts whose hashes agree are compared as one.
+    """
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK_SETS, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+    dealt = clumps.join(clumps.groupBy("component").agg(blocks.alias("blocks")), "component").withColumn("block", F.expr("cast(pmod(xxhash64(id), blocks) as int)"))
+    others = F.expr("if(blocks = 1, array(0), filter(sequence(0, blocks - 1), x -> x <> block))")
+    return dealt.select("id", "component", "block", F.explode(others).alias("other")).select("id", F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other")).alias("part"))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """Group documents whose sets of word shingles are similar: 100 * intersection >= ``percent`` * union.
 
@@ -165,22 +203,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     reached over links) and ``kept`` (whether the document has that id). Words are separated by white space, with
     A-Z in lower case. Documents without words, null texts too, are linked with nothing. Rows that repeat an id
     are all returned. Other columns are ignored; an empty table gives an empty result. Links at the limit itself
-    are candidates with a probability above 0.9999, closer ones more surely; no link is made without the full sets.
+    are searched with a probability above 0.9999, closer ones more surely; no link is made without the full sets.
     """
     kind = docs.select(docs[id_col]).schema[0].dataType.simpleString()
     texts = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"))
     sets = saved(texts.mapInArrow(_sets(shingle_words), f"id {kind}, n_shingles bigint, set binary, low binary"), "near-sets")
     # equal sets are linked anyway: one of each goes on
-    first = saved(sets.where("set is not null and id is not null").groupBy("set").agg(F.min("id").alias("id"), F.min("low").alias("low")), "near-distinct")
+    first = saved(sets.where("set is not null and id is not null").groupBy("set").agg(F.min("id").alias("id"), F.min("low").alias("low"), F.min("n_shingles").alias("n_shingles")), "near-distinct")
     forest = first.select("id", "low").mapInArrow(_tree_rows, f"tree int, key binary, id {kind}, sketch binary")
-    ordered = forest.repartitionByRange("tree", "key", "id").sortWithinPartitions("tree", "key", "id")
-    found = ordered.mapInArrow(_candidates, f"a {kind}, b {kind}").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    pairs = saved(found, "near-candidates")
-    ids = saved(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "near-ids")
-    members = saved(texts.join(ids, "id").dropDuplicates(["id"]), "near-texts")
-    one, other = (members.select(F.col("id").alias(c), F.col("text").alias(f"text_{c}")) for c in ("a", "b"))
-    linked = saved(pairs.join(one, "a").join(other, "b").select("a", "b", "text_a", "text_b").mapInArrow(_confirm(shingle_words, percent), f"a {kind}, b {kind}"), "near-links")
-    groups = connected_components(linked)
+    ordered = forest.repartition("tree", F.substring("key", 1, 2 * MIN_DEPTH)).sortWithinPartitions("tree", "key", "id")
+    clumps = connected_components(ordered.mapInArrow(_candidates, f"a {kind}, b {kind}"))
+    members = saved(clumps.join(first.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")), "id"), "near-clumps")
+    found = saved(texts.join(members.select("id"), "id").dropDuplicates(["id", "text"]), "near-texts")
+    parts = found.join(_parts(members), "id").select("part", "id", "text").repartition("part").sortWithinPartitions("part")
+    groups = connected_components(parts.mapInArrow(_confirm(shingle_words, percent), f"a {kind}, b {kind}"))
     of_set = saved(first.select("set", "id").join(groups, "id", "left").select("set", F.coalesce("component", "id").alias("component")), "near-groups")
     component = F.coalesce("component", "id")
     return sets.select("id", "n_shingles", "set").join(of_set, "set", "left").select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))

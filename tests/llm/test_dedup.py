@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import pytest
 
+from marketlake.llm import near_dedup
 from marketlake.llm.components import connected_components
 from marketlake.llm.exact_dedup import exact_duplicates
 from marketlake.llm.near_dedup import near_duplicates
@@ -78,6 +79,23 @@ def test_near_groups_equal_brute_force(documents):
     assert got == near_truth(texts, 4, 80)
 
 
+def test_near_links_inside_a_large_template(documents, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_SETS", 150)
+    rng = random.Random(9)
+    page, texts = [f"w{i}" for i in range(223)], []
+    for n in range(200):  # two pages that share a change are alike at 0.803, others at about 0.746
+        same = rng.randrange(223)
+        for _ in range(2):
+            copy = list(page)
+            copy[same] = f"both{n}"
+            for at in rng.sample(range(223), 3):
+                copy[at] = str(rng.random())
+            texts.append(" ".join(copy))
+    rng.shuffle(texts)
+    got = {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in near_duplicates(documents(texts), shingle_words=4).collect()}
+    assert got == near_truth(texts, 4, 80)
+
+
 def test_near_repeated_rows_and_null_ids(documents):
     rows = near_duplicates(documents([(2, "a b"), (2, "a b"), (None, "a b"), (None, "c")])).collect()
     assert sorted((str(r.doc_id), str(r.component_id)) for r in rows) == [("2", "2"), ("2", "2"), ("None", "2"), ("None", "None")]
