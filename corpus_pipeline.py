@@ -1,15 +1,15 @@
 """From raw documents to token ids: toxic texts, copies, near copies and benchmark passages go, the rest is encoded.
 
 Every stage takes the documents that the one before has kept and is written as Parquet before the next begins, so a
-stopped run loses one stage at most. Stages decide on rows by ``doc_id``: rows that repeat an id stay or go together,
-rows without an id always stay. Null and empty texts pass as texts without words; columns are kept as they are.
+stopped run loses one stage at most. Stages decide on rows by their texts, so rows that repeat an id or have none are
+treated as all others. Null and empty texts pass as texts without words; columns are kept as they are.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.decontamination import find_passages, is_contaminated
@@ -17,13 +17,13 @@ from marketlake.llm.exact_dedup import exact_duplicates
 from marketlake.llm.near_dedup import near_duplicates
 from marketlake.llm.sentencepiece_codec import MODEL_FILE, SentencePieceCodec
 from marketlake.llm.storage import saved, table
+from marketlake.llm.text import lower_ascii
 from marketlake.llm.toxicity import learn_lexicon, learns_from, toxicity
 
 
-def _without_dropped(docs: DataFrame, decided: DataFrame) -> DataFrame:
-    """The documents of which no row was kept are left out; ``decided`` has doc_id and kept."""
-    dropped = decided.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select("doc_id")
-    return docs.join(saved(dropped, "dropped"), "doc_id", "left_anti").select(docs.columns)
+def _digest(docs: DataFrame) -> Column:
+    """What equal texts have in common: the SHA-256 of the text with A-Z in lower case, null as empty."""
+    return F.unhex(F.sha2(lower_ascii(F.coalesce(docs["text"], F.lit(""))).cast("binary"), 256))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,13 +33,24 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with equal texts, the one with the largest id."""
-    return _without_dropped(docs, exact_duplicates(docs, keep="largest"))
+    """Of rows with equal texts, one with the largest id; a row without an id stays only if no other has one."""
+    groups = exact_duplicates(docs, keep="largest").where("kept and group_size > 1")
+    copied = saved(groups.select(F.unhex("text_sha256").alias("_digest"), F.col("keep_id").alias("_keep")), "copied")
+    marked = docs.withColumn("_digest", _digest(docs)).join(copied.withColumn("_copied", F.lit(True)), "_digest", "left")
+    single = marked.where("_copied is null").select(docs.columns)
+    stays = marked.where("_copied and doc_id <=> _keep").dropDuplicates(["_digest"]).select(docs.columns)
+    return single.unionAll(stays)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id."""
-    return _without_dropped(docs, near_duplicates(docs))
+    """Of each group of near-duplicates, the document with the smallest id; texts are expected to be distinct."""
+    keyed = docs.withColumn("_digest", _digest(docs))
+    near = saved(near_duplicates(keyed, id_col="_digest").select("_digest", "component_id", "kept"), "near")
+    members = near.join(near.where("not kept").select("component_id").distinct(), "component_id", "left_semi").select("_digest", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_digest"))
+    stays = keyed.select("_digest", "doc_id").join(members, "_digest").groupBy("component_id").agg(first["_digest"].alias("_digest"))
+    dropped = saved(members.join(stays, "_digest", "left_anti").select("_digest"), "dropped")
+    return keyed.join(dropped, "_digest", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

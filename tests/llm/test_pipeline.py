@@ -18,3 +18,13 @@ def test_stages_leave_clean_distinct_documents(spark):
     assert near_duplicates(left).where("not kept").count() == 0
     assert find_passages(left, spark.read.parquet(f"{folder}/benchmark.parquet")).where(is_contaminated()).count() == 0
     assert encoded.where(~F.col("round_trip")).count() == 0
+
+
+def test_copies_go_where_ids_repeat_or_are_missing(spark, documents):
+    near = " ".join(f"w{i}" for i in range(60))
+    docs = documents([(1, "a"), (1, "A"), (1, "b"), (2, "b"), (None, "b"), (None, "c"), (None, "c"), (3, near), (3, near + " x"), (None, near + " y"), (3, "d")])
+    exact = corpus_pipeline.drop_exact_copies(spark, docs, "").cache()
+    assert exact.columns == docs.columns
+    assert sorted((str(r.doc_id), r.text.lower()) for r in exact.collect()) == sorted([("1", "a"), ("2", "b"), ("None", "c"), ("3", near), ("3", near + " x"), ("None", near + " y"), ("3", "d")])
+    left = corpus_pipeline.drop_near_copies(spark, exact, "").collect()
+    assert sorted((str(r.doc_id), r.text.lower()[:3]) for r in left) == [("1", "a"), ("2", "b"), ("3", "d"), ("3", "w0 "), ("None", "c")]
