@@ -25,6 +25,8 @@ from marketlake.llm.storage import table
 TRAINING_ROWS = 5_000
 #: Entries of the lexicon, at most.
 LEXICON_SIZE = 2_000
+#: Toxic documents that must hold a term, and standard errors by which its log-odds must exceed 0.
+MIN_DOCUMENTS, CONFIDENCE = 3, 2.33
 #: Phrases in which the words of a lexicon are harmless.
 EXCEPTIONS = ("trash can", "trash bin", "clown fish", "pond scum", "idiot proof")
 
@@ -112,8 +114,8 @@ def _word_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", rows: int = TRAINING_ROWS, size: int = LEXICON_SIZE) -> Lexicon:
     """Learn terms, weights and threshold from labelled documents (1 is toxic).
 
-    A term is kept if it is in at least 3% of the toxic documents (and in three) and its log-odds are 2.5 or
-    more; a term that begins with a kept one of about the same weight is left out. Null labels are skipped.
+    A term is kept if it is in at least three toxic documents and its log-odds are 2.5 or more and, with a confidence
+    of 99%, above 0. So terms of a rare language count as soon as there is evidence for them. A term that begins with a kept one of about the same weight is left out. Null labels are skipped.
     Without toxic documents the lexicon is empty and every score is 0.
     """
     train = _training_rows(docs, labels, id_col, text_col, label_col, rows).persist()
@@ -121,7 +123,8 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     toxic, clean = n.get(1, 0), n.get(0, 0)
     counted = train.mapInArrow(_word_starts, "term string, clean long, toxic long").groupBy("term").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
     odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("clean") + 0.5) / (clean + 1))
-    frequent = counted.where(F.col("toxic") >= max(3, 0.03 * toxic)).withColumn("weight", odds).where("weight >= 2.5")
+    error = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
+    frequent = counted.where(F.col("toxic") >= MIN_DOCUMENTS).withColumn("weight", odds).where((F.col("weight") >= 2.5) & (F.col("weight") > CONFIDENCE * error))
     found = {r.term: r for r in frequent.orderBy(F.desc("weight"), "term").limit(size).collect()}
     # the longest common beginning of the same words is the most specific
     shorter = {term[:i] for term, r in found.items() if term[-1] != " " for i in range(1, len(term)) if term[:i] in found and r.toxic >= 0.95 * found[term[:i]].toxic}

@@ -47,6 +47,19 @@ def test_toxicity_on_held_out_documents(spark, labelled):
     assert held_out_accuracy(docs, labels, toxicity(spark, lexicon, F.col("text")), "toxic") >= 0.95
 
 
+def test_toxic_terms_of_a_rare_language(spark, documents):
+    # made-up texts with invented insults; one in forty is in the second language
+    texts, labels = [], []
+    for i in range(1, 2001):
+        rare, toxic = i % 80 < 2, i % 2
+        words = [("zu" if rare else "ba") + "dfgklm"[(i // 2 + k * k) % 6] + "aeiou"[(i // 3 + k) % 5] for k in range(12)]
+        texts.append(" ".join(words + ["vrolkash" if rare else "grumblewit"] * toxic))
+        labels.append((i, toxic))
+    docs, known = documents(texts), spark.createDataFrame(labels, "doc_id long, toxic int")
+    scored = docs.select("doc_id", toxicity(spark, learn_lexicon(docs, known), F.col("text")).alias("score"))
+    assert scored.where((F.col("score") >= 0.5) != (F.col("doc_id") % 2 == 1)).count() == 0
+
+
 def test_quality_on_held_out_documents(spark, labelled):
     docs, labels, _ = labelled
     forest = learn_quality(docs, labels.where("doc_id % 4 <> 0"))
