@@ -477,12 +477,25 @@ def order_item_facts(spark: SparkSession, src_dir: str) -> DataFrame:
 
 def layout_by_time(spark: SparkSession, src_dir: str) -> DataFrame:
     """Rewrite stored orders by purchase month and return the laid-out copy."""
-    from marketlake.plans import storage
+    from marketlake.plans import time_layout
     from marketlake.session import new_run_dir
 
     path = f"{new_run_dir(spark, 'orders_by_time')}/orders"
-    storage.write_orders_by_time(stored_warehouse(spark, src_dir)["orders"], path)
-    return storage.read_orders_by_time(spark, path)
+    time_layout.write_orders_by_time(stored_warehouse(spark, src_dir)["orders"], path)
+    return time_layout.read_orders_by_time(spark, path)
+
+
+def layout_period_scan(spark: SparkSession, src_dir: str) -> DataFrame:
+    """Store loaded orders by time and in file order, and compare what a read of each month opens."""
+    from marketlake.plans import loads, time_layout
+    from marketlake.session import new_run_dir
+    from marketlake.sources.extracts import SEQ
+
+    base = new_run_dir(spark, "period_scan")
+    orders = _annotated(spark, src_dir).annotated["orders"].orderBy(SEQ)
+    loads.stored(orders, "orders").write.parquet(f"{base}/plain")
+    time_layout.write_orders_by_time(stored_warehouse(spark, src_dir)["orders"], f"{base}/laid")
+    return time_layout.period_scan(spark, f"{base}/laid", f"{base}/plain")
 
 
 def layout_by_key(spark: SparkSession, src_dir: str) -> DataFrame:

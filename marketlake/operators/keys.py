@@ -17,6 +17,19 @@ def key_text(cols: Sequence[str]) -> Column:
     return F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in cols])
 
 
+def row_hashes(cols: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes of a row, which together tell different rows apart; NULLs count by their place."""
+    nulls = [F.col(c).isNull() for c in cols]
+    return [F.xxhash64(*cols, *nulls), F.xxhash64(*nulls, *reversed(list(cols)))]
+
+
+def table_fingerprint(df: DataFrame) -> tuple[int, str]:
+    """Row count and fingerprint of a table: equal for equal rows, repeats counted, in any order."""
+    first, second = (F.sum(h.cast("decimal(20,0)")) for h in row_hashes(df.columns))
+    row = df.agg(F.count("*").alias("rows"), first.alias("a"), second.alias("b")).first()
+    return row["rows"], f"{row['rows']}:{row['a']}:{row['b']}"
+
+
 def key_violations(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Key values that occur more than once or have a NULL part, with their row counts.
 

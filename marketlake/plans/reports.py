@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlake.functions import elapsed_days, elapsed_micros, exact_mean_2dp, haversine_km
 from marketlake.operators.geo import bounding_box
+from marketlake.plans.time_layout import orders_in_period
 
 Tables = Mapping[str, DataFrame]
 
@@ -22,11 +23,6 @@ DELIVERED = "delivered"
 MICROS_PER_DAY = 86_400_000_000
 
 
-def _ts(value: str):
-    """A zone-less timestamp literal."""
-    return F.lit(value).cast("timestamp_ntz")
-
-
 def seller_revenue(t: Tables) -> DataFrame:
     """Total item price per seller over all orders, highest first (NULL first)."""
     return (
@@ -38,11 +34,7 @@ def seller_revenue(t: Tables) -> DataFrame:
 
 def top_customers_by_spend(t: Tables, start: str = "2017-01-01 00:00:00", end: str = "2018-01-01 00:00:00", k: int = 10) -> DataFrame:
     """The ``k`` persons who spent most (price + freight) on delivered orders bought in [start, end)."""
-    orders = t["orders"].filter(
-        (F.col("order_status") == DELIVERED)
-        & (F.col("order_purchase_timestamp") >= _ts(start))
-        & (F.col("order_purchase_timestamp") < _ts(end))
-    ).select("order_id", "customer_id")
+    orders = orders_in_period(t["orders_by_time"], start, end).filter(F.col("order_status") == DELIVERED).select("order_id", "customer_id")
     items = t["order_items"].select("order_id", (F.col("price") + F.col("freight_value")).alias("_line"))
     customers = t["customers"].select("customer_id", "customer_unique_id", "customer_city", "customer_state")
     joined = orders.join(customers, "customer_id").join(items, "order_id")
@@ -89,7 +81,7 @@ def seller_ratings(t: Tables) -> DataFrame:
 
 def orders_with_payments(t: Tables, start: str = "2018-01-01 00:00:00", end: str = "2018-01-31 23:59:59") -> DataFrame:
     """Orders bought in the closed period [start, end] with buyer and total paid; unpaid kept (NULL)."""
-    orders = t["orders"].filter(F.col("order_purchase_timestamp").between(_ts(start), _ts(end))).select(
+    orders = orders_in_period(t["orders_by_time"], start, end, closed=True).select(
         "order_id", "customer_id", "order_status", "order_purchase_timestamp")
     customers = t["customers"].select("customer_id", "customer_unique_id", "customer_city", "customer_state")
     # only payments of the period's orders are added up
@@ -105,9 +97,7 @@ def orders_with_payments(t: Tables, start: str = "2018-01-01 00:00:00", end: str
 
 def top_products(t: Tables, start: str = "2017-06-01 00:00:00", end: str = "2017-07-01 00:00:00", k: int = 5) -> DataFrame:
     """The ``k`` products with most item rows in orders bought in [start, end)."""
-    orders = t["orders"].filter(
-        (F.col("order_purchase_timestamp") >= _ts(start)) & (F.col("order_purchase_timestamp") < _ts(end))
-    ).select("order_id")
+    orders = orders_in_period(t["orders_by_time"], start, end).select("order_id")
     counted = t["order_items"].join(orders, "order_id", "left_semi").groupBy("product_id").agg(
         F.count(F.lit(1)).alias("units_sold"))
     products = t["products"].select("product_id", "product_category_name")
@@ -121,10 +111,8 @@ def top_products(t: Tables, start: str = "2017-06-01 00:00:00", end: str = "2017
 
 def late_deliveries(t: Tables, start: str = "2017-01-01 00:00:00", end: str = "2018-01-01 00:00:00", k: int = 10) -> DataFrame:
     """The ``k`` delivered orders of [start, end) that arrived furthest after their estimate."""
-    o = t["orders"].filter(
+    o = orders_in_period(t["orders_by_time"], start, end).filter(
         (F.col("order_status") == DELIVERED)
-        & (F.col("order_purchase_timestamp") >= _ts(start))
-        & (F.col("order_purchase_timestamp") < _ts(end))
         & (F.col("order_delivered_customer_date") > F.col("order_estimated_delivery_date"))
     )
     return (

@@ -19,7 +19,8 @@ import datetime as _dt
 import hashlib
 import json
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -31,6 +32,7 @@ from marketlake.operators.geo import prefix_centroids
 from marketlake.operators.keys import assert_key
 from marketlake.plans import integrity
 from marketlake.plans import loads as L
+from marketlake.plans.time_layout import LAYOUT_SCHEMA, read_orders_by_time, with_purchase_partitions, write_orders_by_time
 from marketlake.sources import fs
 from marketlake.sources.extracts import SEQ, found_path, read_extract, read_extracts
 
@@ -40,6 +42,10 @@ CUSTOMER_RECORDS = "customer_records"
 STORED = (*TABLES, CUSTOMER_RECORDS)
 # One row per postal prefix, stored with the location samples that it sums up.
 CENTROIDS = "prefix_centroids"
+# The orders once more, laid out by purchase time for reports on a period.
+ORDERS_BY_TIME = "orders_by_time"
+# Tables derived from a stored one; new rows of that one retire them.
+DERIVED = {CENTROIDS: "geolocation", ORDERS_BY_TIME: "orders"}
 # Tables whose rows can be dropped for a missing parent.
 CHILD_TABLES = ("products", "orders", "order_items", "payments", "reviews")
 AUDIT_COLUMNS = ("table_name", "rows_read", "blank", "orphans", "duplicates", "invalid", "loaded")
@@ -49,6 +55,8 @@ AUDIT_SCHEMA = "table_name string, rows_read bigint, blank bigint, orphans bigin
 def _schema_of(table: str) -> str:
     if table == CENTROIDS:
         return "zip_code_prefix string, lat double, lng double, samples bigint"
+    if table == ORDERS_BY_TIME:
+        return LAYOUT_SCHEMA
     return ddl("customers" if table == CUSTOMER_RECORDS else table)
 
 
@@ -111,6 +119,8 @@ class Warehouse(Mapping):
             return self._tables[name]
         if name == CENTROIDS:
             return prefix_centroids(self["geolocation"])
+        if name == ORDERS_BY_TIME:
+            return with_purchase_partitions(self["orders"])
         if isinstance(self.annotated, _LazyAnnotations):
             return self.annotated.stored(name)
         return self._tables[name]
@@ -171,6 +181,8 @@ class _LazyRaw(Mapping):
 def read_table(spark: SparkSession, table: str, paths) -> DataFrame:
     """A stored table from one folder or a list of folders (appended batches)."""
     paths = [paths] if isinstance(paths, str) else list(paths)
+    if table == ORDERS_BY_TIME:  # Spark finds the months of one folder at a time
+        return reduce(DataFrame.unionAll, [read_orders_by_time(spark, p) for p in paths])
     return spark.read.schema(_schema_of(table)).parquet(*paths)
 
 
@@ -198,13 +210,14 @@ def publish(spark: SparkSession, root: str, tables: Mapping[str, object], note:
     """Make ``tables`` (name -> path or list of paths) current by adding the next numbered manifest.
 
     Tables not named keep the paths of the current manifest, unless ``replace``
-    makes the new manifest list exactly ``tables``.  New location samples retire
-    the stored centroids; unless ``tables`` brings new ones, readers derive them.
+    makes the new manifest list exactly ``tables``.  New location samples or orders
+    retire the tables derived from them; unless ``tables`` brings new ones, readers derive them.
     """
     cur = current_manifest(spark, root)
     merged = dict(cur["tables"]) if cur and not replace else {}
-    if "geolocation" in tables:
-        merged.pop(CENTROIDS, None)
+    for derived, source in DERIVED.items():
+        if source in tables:
+            merged.pop(derived, None)
     merged.update(tables)
     number = (cur["number"] + 1) if cur else 1
     kept_parked = dict(cur.get("parked", {})) if cur and not replace else {}
@@ -236,20 +249,25 @@ def audit_frame(spark: SparkSession, counts: list[dict]) -> DataFrame:
     return spark.createDataFrame(rows, AUDIT_SCHEMA)
 
 
+#: Stores the rows of a table below a folder; returns the paths that hold the table, and facts to keep with them.
+Store = Callable[[str, DataFrame, str], tuple[object, dict]]
+
+
 def load_into(spark: SparkSession, src_dir: str, version: str, stop_after: str | None = None,
-              constrained: bool = False) -> tuple[list[dict], dict[str, str]]:
+              constrained: bool = False, store: Store | None = None) -> tuple[list[dict], dict[str, object]]:
     """Write every table of one load into ``version``; resume from finished tables.
 
     Returns the audit counts and the paths of the written tables.  Raises
     KeyCheckError on a repeated or NULL key; the version is then never
     published.  ``stop_after`` ends the run after the named table (to stage a
     resumable partial load).  ``constrained`` keeps only rows on which the value
-    rules hold, and only orders whose customer is stored.
+    rules hold, and only orders whose customer is stored.  ``store`` replaces the
+    plain writing of stored rows; its facts join the audit counts.
     """
     raw = read_extracts(spark, src_dir)
     parents: dict[str, DataFrame] = {}
     counts: list[dict] = []
-    paths: dict[str, str] = {}
+    paths: dict[str, object] = {}
     for t in TABLES:
         marker = f"{version}/_done/{t}.json"
         done = fs.read_text(spark, marker)
@@ -264,10 +282,15 @@ def load_into(spark: SparkSession, src_dir: str, version: str, stop_after: str |
             if constrained and t == "orders":
                 parents[CUSTOMER_RECORDS] = parents["customers"]
             ann = L.annotate_table(t, raw, parents, rules=constrained).persist(StorageLevel.MEMORY_AND_DISK)
-            obs = Observation(f"load_{t}_{attempt}")
-            L.stored(ann.observe(obs, *L.audit_row(ann)), t).write.parquet(tdir)
-            row = dict(obs.get)
-            row["paths"] = {t: tdir}
+            if store:
+                row = ann.agg(*L.audit_row(ann)).first().asDict()
+                held, facts = store(t, L.stored(ann, t), tdir)
+                row |= facts
+            else:
+                obs = Observation(f"load_{t}_{attempt}")
+                L.stored(ann.observe(obs, *L.audit_row(ann)), t).write.parquet(tdir)
+                row, held = dict(obs.get), tdir
+            row["paths"] = {t: held}
             # The observed counts say whether quarantine and parked rows exist;
             # empty ones are not written.
             if row["invalid"]:
@@ -282,15 +305,23 @@ def load_into(spark: SparkSession, src_dir: str, version: str, stop_after: str |
                 row["paths"]["_orphans"] = odir
             if t == "customers":
                 cdir = f"{version}/{CUSTOMER_RECORDS}/attempt-{attempt}"
-                L.valid_customer_records(ann).write.parquet(cdir)
+                records = L.valid_customer_records(ann)
+                if store:
+                    cdir, _ = store(CUSTOMER_RECORDS, records, cdir)
+                else:
+                    records.write.parquet(cdir)
                 row["paths"][CUSTOMER_RECORDS] = cdir
-                assert_key(spark.read.schema(_schema_of(CUSTOMER_RECORDS)).parquet(cdir), ["customer_id"], "customer records")
+                assert_key(read_table(spark, CUSTOMER_RECORDS, cdir), ["customer_id"], "customer records")
             if t == "geolocation":
                 gdir = f"{version}/{CENTROIDS}/attempt-{attempt}"
-                prefix_centroids(read_table(spark, t, tdir)).write.parquet(gdir)
+                prefix_centroids(read_table(spark, t, held)).write.parquet(gdir)
                 row["paths"][CENTROIDS] = gdir
+            if t == "orders":
+                laid = f"{version}/{ORDERS_BY_TIME}/attempt-{attempt}"
+                write_orders_by_time(read_table(spark, t, held), laid)
+                row["paths"][ORDERS_BY_TIME] = laid
             ann.unpersist()
-            L.check_keys(t, spark.read.schema(ddl(t)).parquet(tdir))
+            L.check_keys(t, read_table(spark, t, held))
             row["table_name"] = t
             fs.write_text(spark, marker, json.dumps(row))
         else:
@@ -299,7 +330,7 @@ def load_into(spark: SparkSession, src_dir: str, version: str, stop_after: str |
         for name, p in row["paths"].items():
             if not name.startswith("_"):
                 paths[name] = p
-                parents[name] = spark.read.schema(_schema_of(name)).parquet(p)
+                parents[name] = read_table(spark, name, p)
         if stop_after == t:
             break
     return counts, paths
@@ -335,7 +366,7 @@ def load_all(spark: SparkSession, src_dir: str, root: str, fresh: bool = False,
 def stored_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every row that the current load quarantined: its table, failing columns and all raw values as text."""
     out = spark.createDataFrame([], "table_name string, failing_columns array<string>, raw_values array<string>")
-    for row in current_manifest(spark, root)["audit"]:
+    for row in current_manifest(spark, root)["audit"] or []:
         if path := row["paths"].get("_quarantine"):
             t = row["table_name"]
             df = spark.read.schema(f"{RAW_SCHEMAS[t]}, {L.PROBLEMS} {PROBLEM_TYPE}").parquet(path)
@@ -386,8 +417,9 @@ def write_version(spark: SparkSession, source: Warehouse, changed: Mapping[str,
         df.write.parquet(p)
         paths[name] = p
     base = dict(source.manifest.get("tables", {})) if root != source.root else {}
-    if "geolocation" in changed:
-        base.pop(CENTROIDS, None)
+    for derived, table in DERIVED.items():
+        if table in changed:
+            base.pop(derived, None)
     base.update(paths)
     parked = source.manifest.get("parked") if root != source.root else None
     publish(spark, root, base, note=note, replace=root != source.root, parked=parked)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlake.model import BI_TABLES, TABLES
 from marketlake.operators.keys import KeyCheckError
-from marketlake.plans import maintenance, storage
+from marketlake.plans import maintenance, storage, time_layout
 from marketlake.plans.warehouse import Warehouse, load_all
 
 
@@ -25,10 +25,10 @@ def rows(df):
 
 def test_time_layout_period_read_equals_filter(spark, stored):
     path = tempfile.mkdtemp(prefix="bytime-") + "/orders"
-    storage.write_orders_by_time(stored["orders"], path)
-    laid = storage.read_orders_by_time(spark, path)
+    time_layout.write_orders_by_time(stored["orders"], path)
+    laid = time_layout.read_orders_by_time(spark, path)
     assert laid.count() == stored["orders"].count()
-    got = storage.orders_in_period(laid, "2017-06-01 00:00:00", "2017-07-01 00:00:00").drop("purchase_month", "purchase_date")
+    got = time_layout.orders_in_period(laid, "2017-06-01 00:00:00", "2017-07-01 00:00:00").drop("purchase_month", "purchase_date")
     ts = F.col("order_purchase_timestamp")
     want = stored["orders"].filter((ts >= F.lit("2017-06-01").cast("timestamp_ntz")) & (ts < F.lit("2017-07-01").cast("timestamp_ntz")))
     assert rows(got) == rows(want)
