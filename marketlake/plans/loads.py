@@ -311,7 +311,7 @@ def _valid(df: DataFrame) -> DataFrame:
     return df.filter(~_has_problem())
 
 
-def _first_wins(df: DataFrame, key: str) -> DataFrame:
+def first_wins(df: DataFrame, key: str) -> DataFrame:
     """Rows with a NULL key plus the first row per key in file order."""
     from marketlake.operators.keys import first_in_order
 
@@ -333,7 +333,7 @@ def stored_direct(table: str, raw: Mapping[str, DataFrame], parents: Mapping[str
     if table in ("sellers", "geolocation"):
         return _valid(_located(r, table)).select(*cols)
     if table == "customers":
-        return _first_wins(_valid(_located(r, "customers")), "customer_unique_id").select(*cols)
+        return first_wins(_valid(_located(r, "customers")), "customer_unique_id").select(*cols)
     if table == "products":
         measures = {m: measure_to_int(m) for m in PRODUCT_MEASURES}
         problems = [_problem(measures[m].isNull(), m, F.lit(None).cast("string")) for m in PRODUCT_MEASURES]
@@ -365,5 +365,5 @@ def stored_direct(table: str, raw: Mapping[str, DataFrame], parents: Mapping[str
                              F.lit(None).cast("string"))]
         df = _cleaned(r, "reviews", ("review_id", "order_id", "review_comment_title", "review_comment_message"), typed, problems)
         df = _semi(df, "order_id", parents["orders"], "order_id")
-        return _valid(_first_wins(df, "review_id")).select(*cols)
+        return _valid(first_wins(df, "review_id")).select(*cols)
     raise KeyError(table)
