@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -107,6 +108,42 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
 
 
+def distinct_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
+    """One whole row of each group that `exact_duplicates` finds, taken straight from the sort: texts move once.
+
+    The row has the smallest or largest id of its group, or none if no other has one. All columns stay as they are.
+    """
+    ident, own = docs[id_col], F.struct(*docs.columns).alias("row")
+    normal = lower_ascii(F.coalesce(docs[text_col], F.lit("")))
+    order = F.asc_nulls_last("id") if keep == "smallest" else F.desc_nulls_last("id")
+    keyed = docs.select(own, ident.alias("id"), normal.alias("text")).select("row", "id", F.substring("text", 1, 32).alias("head"), F.xxhash64("text").alias("hash"))
+    dealt = keyed.repartitionByRange("head", "hash", order)
+    # the texts are normalised once more behind the shuffle, which then moves one copy only
+    ordered = dealt.withColumn("text", F.translate(F.coalesce(F.col("row")[text_col], F.lit("")), ascii_uppercase, ascii_lowercase)).sortWithinPartitions("head", "hash", "text", order)
+    kind = f"row {docs.select(own).schema['row'].dataType.simpleString()}, digest binary, edge boolean, part int"
+
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, last = TaskContext.get().partitionId(), None
+        for batch in batches:
+            rows, texts = batch.columns
+            if not len(texts):
+                continue
+            new = np.ones(len(texts), dtype=bool)
+            new[1:] = pc.not_equal(texts[1:], texts[:-1]).to_numpy(zero_copy_only=False)
+            new[0] = last is None or texts[0].as_py() != last
+            first, last = last is None, texts[-1].as_py()
+            at = np.flatnonzero(new)
+            digests = [hashlib.sha256(texts[int(i)].as_buffer()).digest() for i in at]
+            edge = np.zeros(len(at), dtype=bool)
+            edge[:1] = first  # only the first run of a partition can have begun in an earlier one
+            yield pa.RecordBatch.from_arrays([rows.take(pa.array(at)), pa.array(digests, pa.binary()), pa.array(edge), pa.array(np.full(len(at), part, np.int32))], ["row", "digest", "edge", "part"])
+
+    led = saved(ordered.select("row", "text").mapInArrow(lead, kind), "exact-leads")
+    starts = led.where("edge").select("digest", F.col("part").alias("later"))  # one row for each partition
+    begun = led.join(F.broadcast(starts), "digest").where("part < later").select("digest", F.col("later").alias("part")).distinct()
+    return led.join(F.broadcast(begun), ["digest", "part"], "left_anti").select("row.*")
+
+
 def duplicate_report(spark, folder: str) -> DataFrame:
     """Exact duplicates of the whole ``documents`` table; the copy with the largest id stays."""
     return exact_duplicates(table(spark, folder, "documents"), keep="largest")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.components import connected_components
-from marketlake.llm.storage import saved, table
+from marketlake.llm.storage import beside, saved, table
 from marketlake.llm.words import mix, word_hashes
 
 SHINGLE_WORDS = 5
@@ -81,7 +81,7 @@ def _tree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not batch.num_rows:
             continue
         low = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint32).reshape(-1, SIGNATURE)
-        sketch = pa.array(np.packbits((low & 1).astype(bool), axis=1).tobytes()[i : i + SIGNATURE // 8] for i in range(0, len(low) * SIGNATURE // 8, SIGNATURE // 8))
+        sketch = pa.array(np.packbits((mix(low.astype(np.uint64)) & np.uint64(1)).astype(bool), axis=1).tobytes()[i : i + SIGNATURE // 8] for i in range(0, len(low) * SIGNATURE // 8, SIGNATURE // 8))
         for tree, start in enumerate(starts):
             keys = (low[:, (start + np.arange(DEPTH)) % SIGNATURE] >> np.uint32(8)).astype(">u2").tobytes()
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(low), tree, np.int32)), pa.array([keys[i : i + 2 * DEPTH] for i in range(0, len(keys), 2 * DEPTH)]), batch.column(0), sketch], names=["tree", "key", "id", "sketch"])
@@ -214,7 +214,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     ordered = forest.repartition("tree", F.substring("key", 1, 2 * MIN_DEPTH)).sortWithinPartitions("tree", "key", "id")
     clumps = connected_components(ordered.mapInArrow(_candidates, f"a {kind}, b {kind}"))
     members = saved(clumps.join(first.groupBy("id").agg(F.max("n_shingles").alias("n_shingles")), "id"), "near-clumps")
-    found = saved(texts.join(members.select("id"), "id").dropDuplicates(["id", "text"]), "near-texts")
+    found = saved(texts.join(beside(members.select("id")), "id").dropDuplicates(["id", "text"]), "near-texts")
     parts = found.join(_parts(members), "id").select("part", "id", "text").repartition("part").sortWithinPartitions("part")
     groups = connected_components(parts.mapInArrow(_confirm(shingle_words, percent), f"a {kind}, b {kind}"))
     of_set = saved(first.select("set", "id").join(groups, "id", "left").select("set", F.coalesce("component", "id").alias("component")), "near-groups")

@@ -5,7 +5,7 @@ import pytest
 
 from marketlake.llm import near_dedup
 from marketlake.llm.components import connected_components
-from marketlake.llm.exact_dedup import exact_duplicates
+from marketlake.llm.exact_dedup import distinct_texts, exact_duplicates
 from marketlake.llm.near_dedup import near_duplicates
 from tests.llm.conftest import ODD_TEXTS
 
@@ -109,3 +109,25 @@ def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(1, 300)] + [(500, i) for i in range(501, 700)] + [(800, 801), (800, 801), (900, 900)]
     got = dict(map(tuple, connected_components(spark.createDataFrame(edges, "a long, b long").repartition(7)).collect()))
     assert got == {**{i: 1 for i in range(1, 301)}, **{i: 500 for i in range(500, 700)}, 800: 800, 801: 800}
+
+
+@pytest.mark.parametrize("keep", ["smallest", "largest"])
+def test_distinct_texts_are_the_kept_rows(spark, documents, keep):
+    rng = random.Random(2)
+    texts = ODD_TEXTS + ["copy", "COPY"] * 2000 + [rng.choice("aAbBéÉ") * rng.randint(1, 3) for _ in range(200)]
+    docs = documents([*enumerate(texts, 1), (None, "copy"), (None, "nameless"), (5, texts[4])])
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got, kept = distinct_texts(docs, keep=keep), exact_duplicates(docs, keep=keep).where("kept")
+        assert got.columns == docs.columns
+        assert sorted((str(r.doc_id), lower(r.text)) for r in got.collect()) == sorted((str(r.doc_id), lower(dict(enumerate(texts, 1)).get(r.doc_id, "nameless"))) for r in kept.collect())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
+    assert distinct_texts(documents([])).count() == 0
+
+
+def test_short_pairs_at_the_limit_are_linked(documents):
+    """Texts of eight and seven words share four of five shingles; every word is made up for one pair."""
+    texts = [" ".join(f"p{n}w{i}" for i in range(length)) for n in range(3000) for length in (8, 7)]
+    assert near_duplicates(documents(texts), shingle_words=4).where("kept").count() == 3000
