@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.decontamination import find_passages, is_contaminated
-from marketlake.llm.exact_dedup import exact_duplicates
+from marketlake.llm.exact_dedup import distinct_texts
 from marketlake.llm.near_dedup import near_duplicates
 from marketlake.llm.sentencepiece_codec import MODEL_FILE, SentencePieceCodec
-from marketlake.llm.storage import saved, table
+from marketlake.llm.storage import beside, saved, table
 from marketlake.llm.text import lower_ascii
 from marketlake.llm.toxicity import learn_lexicon, learns_from, toxicity
 
@@ -34,12 +34,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of rows with equal texts, one with the largest id; a row without an id stays only if no other has one."""
-    groups = exact_duplicates(docs, keep="largest").where("kept and group_size > 1")
-    copied = saved(groups.select(F.unhex("text_sha256").alias("_digest"), F.col("keep_id").alias("_keep")), "copied")
-    marked = docs.withColumn("_digest", _digest(docs)).join(copied.withColumn("_copied", F.lit(True)), "_digest", "left")
-    single = marked.where("_copied is null").select(docs.columns)
-    stays = marked.where("_copied and doc_id <=> _keep").dropDuplicates(["_digest"]).select(docs.columns)
-    return single.unionAll(stays)
+    return distinct_texts(docs, keep="largest")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,9 +43,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     near = saved(near_duplicates(keyed, id_col="_digest").select("_digest", "component_id", "kept"), "near")
     members = near.join(near.where("not kept").select("component_id").distinct(), "component_id", "left_semi").select("_digest", "component_id")
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "_digest"))
-    stays = keyed.select("_digest", "doc_id").join(members, "_digest").groupBy("component_id").agg(first["_digest"].alias("_digest"))
+    stays = keyed.select("_digest", "doc_id").join(beside(members), "_digest").groupBy("component_id").agg(first["_digest"].alias("_digest"))
     dropped = saved(members.join(stays, "_digest", "left_anti").select("_digest"), "dropped")
-    return keyed.join(dropped, "_digest", "left_anti").select(docs.columns)
+    return keyed.join(beside(dropped), "_digest", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
