@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from marketlake.model import PRIMARY_KEYS, column_names
 from marketlake.operators.keys import assert_key, row_hashes
-from marketlake.plans.warehouse import CUSTOMER_RECORDS, current_manifest, load_into, publish, read_table, source_fingerprint
+from marketlake.plans.warehouse import CUSTOMER_RECORDS, current_manifest, left_out, load_into, publish, read_table, source_fingerprint
 
 INSERTED, UPDATED, DELETED, UNCHANGED = CHANGES = ("inserted", "updated", "deleted", "unchanged")
 
@@ -107,7 +107,6 @@ def merge_extract(spark: SparkSession, src_dir: str, root: str) -> DataFrame:
         return paths, {"changes": changes}
 
     counts, paths = load_into(spark, src_dir, f"{root}/{label}-onto-{manifest['number']}", store=store)
-    parked = {c["table_name"]: [c["paths"]["_orphans"]] for c in counts if "_orphans" in c["paths"]}
-    publish(spark, root, paths, note=label, audit=counts, replace=True, parked=parked)
+    publish(spark, root, paths, note=label, audit=counts, replace=True, parked=left_out(counts))
     rows = [(c["table_name"], *(c["changes"][kind] for kind in CHANGES)) for c in counts]
     return spark.createDataFrame(rows, "table_name string, " + ", ".join(f"{kind} bigint" for kind in CHANGES))

@@ -46,6 +46,8 @@ CENTROIDS = "prefix_centroids"
 ORDERS_BY_TIME = "orders_by_time"
 # Tables derived from a stored one; new rows of that one retire them.
 DERIVED = {CENTROIDS: "geolocation", ORDERS_BY_TIME: "orders"}
+# Quarantined reviews, named among the rows that manifests list as left out.
+QUARANTINED_REVIEWS = "quarantined_reviews"
 # Tables whose rows can be dropped for a missing parent.
 CHILD_TABLES = ("products", "orders", "order_items", "payments", "reviews")
 AUDIT_COLUMNS = ("table_name", "rows_read", "blank", "orphans", "duplicates", "invalid", "loaded")
@@ -336,6 +338,12 @@ def load_into(spark: SparkSession, src_dir: str, version: str, stop_after: str |
     return counts, paths
 
 
+def left_out(counts: list[dict]) -> dict[str, list[str]]:
+    """Where a load left rows that later batches have to know: those without a parent, and quarantined reviews."""
+    out = {c["table_name"]: [c["paths"]["_orphans"]] for c in counts if "_orphans" in c["paths"]}
+    return out | {QUARANTINED_REVIEWS: [c["paths"]["_quarantine"]] for c in counts if c["table_name"] == "reviews" and "_quarantine" in c["paths"]}
+
+
 class RuleError(ValueError):
     """Stored tables break a declared rule; nothing was published."""
 
@@ -358,8 +366,7 @@ def load_all(spark: SparkSession, src_dir: str, root: str, fresh: bool = False,
             raise RuleError(", ".join(f"{r.rule_name}: {r.violations} rows" for r in broken))
     # Loading extracts again that are already part of the warehouse keeps what was added since.
     if fresh or f"load_all {label}" not in published_notes(spark, root):
-        parked = {c["table_name"]: [c["paths"]["_orphans"]] for c in counts if "_orphans" in c["paths"]}
-        publish(spark, root, paths, note=f"load_all {label}", audit=counts, replace=True, parked=parked)
+        publish(spark, root, paths, note=f"load_all {label}", audit=counts, replace=True, parked=left_out(counts))
     return audit_frame(spark, counts)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlake.model import RAW_NAME, RAW_SCHEMAS, TABLES
 from marketlake.operators.keys import KeyCheckError
-from marketlake.plans import integrity, reports
+from marketlake.plans import integrity, reports, storage
 from marketlake.plans.warehouse import Warehouse, audit_from_annotations, current_manifest, load_all, stored_quarantine
 from marketlake.sources.csv import read_csv_extract
 
@@ -224,3 +224,23 @@ def test_csv_rows_keep_their_order(spark):
             file.write("﻿product_category_name,product_category_name_english\n" + "".join(f"{n},x\n" for n in names[at : at + 250]))
     rows = read_csv_extract(spark, folder, "categories").orderBy("_seq").collect()
     assert [r.product_category_name for r in rows] == names
+
+
+def test_increment_skips_reviews_whose_first_row_was_quarantined(spark, odd):
+    """The first row of the id doesn't fit (its score is made up for the test), so neither load may store the second."""
+    from marketlake.sources.extracts import extract_path, read_extract
+
+    reviews = read_extract(spark, odd, "reviews", with_seq=False).where("order_id is not null")
+    order = Warehouse.from_extracts(spark, odd)["reviews"].select("order_id").first()["order_id"]
+    first = reviews.limit(1).withColumns({"review_id": F.lit("r"), "order_id": F.lit(order), "review_score": F.lit(99_999)})
+    second = first.withColumn("review_score", F.lit(5))
+    folders = {name: tempfile.mkdtemp(prefix=name) for name in ("first", "second", "both")}
+    for t in TABLES:
+        df = read_extract(spark, odd, t, with_seq=False)
+        for name, folder in folders.items():
+            rows = {"first": first, "second": second, "both": first.unionAll(second).coalesce(1)}[name] if t == "reviews" else df.limit(0) if name == "second" else df
+            rows.write.parquet(extract_path(folder, t))
+    root = tempfile.mkdtemp(prefix="wh-")
+    load_all(spark, folders["first"], root)
+    storage.incremental_load(spark, folders["second"], root)
+    assert Warehouse.read(spark, root)["reviews"].count() == Warehouse.from_extracts(spark, folders["both"])["reviews"].count() == 0
