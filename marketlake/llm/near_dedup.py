@@ -81,7 +81,8 @@ def _tree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not batch.num_rows:
             continue
         low = np.frombuffer(b"".join(batch.column(1).to_pylist()), dtype=np.uint32).reshape(-1, SIGNATURE)
-        sketch = pa.array(np.packbits((mix(low.astype(np.uint64)) & np.uint64(1)).astype(bool), axis=1).tobytes()[i : i + SIGNATURE // 8] for i in range(0, len(low) * SIGNATURE // 8, SIGNATURE // 8))
+        bits = np.packbits((mix(low.astype(np.uint64)) & np.uint64(1)).astype(bool), axis=1).tobytes()
+        sketch = pa.array([bits[i : i + SIGNATURE // 8] for i in range(0, len(bits), SIGNATURE // 8)])
         for tree, start in enumerate(starts):
             keys = (low[:, (start + np.arange(DEPTH)) % SIGNATURE] >> np.uint32(8)).astype(">u2").tobytes()
             yield pa.RecordBatch.from_arrays([pa.array(np.full(len(low), tree, np.int32)), pa.array([keys[i : i + 2 * DEPTH] for i in range(0, len(keys), 2 * DEPTH)]), batch.column(0), sketch], names=["tree", "key", "id", "sketch"])
