@@ -254,6 +254,14 @@ def cohort_retention(spark: SparkSession, src_dir: str) -> DataFrame:
     return insights.cohort_retention(_wh(spark, src_dir))
 
 
+def products_bought_together(spark: SparkSession, src_dir: str) -> DataFrame:
+    from marketlake.plans import baskets
+    from marketlake.session import work_root
+
+    work_root(spark)  # sets the checkpoint folder
+    return baskets.products_bought_together(_wh(spark, src_dir))
+
+
 def customer_repeat_purchase(spark: SparkSession, src_dir: str) -> DataFrame:
     from marketlake.plans import insights
 
