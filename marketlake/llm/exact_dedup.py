@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlake.llm.storage import saved, table
@@ -108,18 +108,22 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     )
 
 
+def normalised(text: Column) -> Column:
+    """What equal texts have in common, in Spark's own functions: A-Z in lower case, null as empty."""
+    return F.translate(F.coalesce(text, F.lit("")), ascii_uppercase, ascii_lowercase)
+
+
 def distinct_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", keep: str = "smallest") -> DataFrame:
     """One whole row of each group that `exact_duplicates` finds, taken straight from the sort: texts move once.
 
     The row has the smallest or largest id of its group, or none if no other has one. All columns stay as they are.
     """
     ident, own = docs[id_col], F.struct(*docs.columns).alias("row")
-    normal = lower_ascii(F.coalesce(docs[text_col], F.lit("")))
     order = F.asc_nulls_last("id") if keep == "smallest" else F.desc_nulls_last("id")
-    keyed = docs.select(own, ident.alias("id"), normal.alias("text")).select("row", "id", F.substring("text", 1, 32).alias("head"), F.xxhash64("text").alias("hash"))
+    keyed = docs.select(own, ident.alias("id"), normalised(docs[text_col]).alias("text")).select("row", "id", F.substring("text", 1, 32).alias("head"), F.xxhash64("text").alias("hash"))
     dealt = keyed.repartitionByRange("head", "hash", order)
     # the texts are normalised once more behind the shuffle, which then moves one copy only
-    ordered = dealt.withColumn("text", F.translate(F.coalesce(F.col("row")[text_col], F.lit("")), ascii_uppercase, ascii_lowercase)).sortWithinPartitions("head", "hash", "text", order)
+    ordered = dealt.withColumn("text", normalised(F.col("row")[text_col])).sortWithinPartitions("head", "hash", "text", order)
     kind = f"row {docs.select(own).schema['row'].dataType.simpleString()}, digest binary, edge boolean, part int"
 
     def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
