@@ -13,17 +13,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm.decontamination import find_passages, is_contaminated
-from marketlake.llm.exact_dedup import distinct_texts
+from marketlake.llm.exact_dedup import distinct_texts, normalised
 from marketlake.llm.near_dedup import near_duplicates
 from marketlake.llm.sentencepiece_codec import MODEL_FILE, SentencePieceCodec
 from marketlake.llm.storage import beside, saved, table
-from marketlake.llm.text import lower_ascii
 from marketlake.llm.toxicity import learn_lexicon, learns_from, toxicity
 
 
 def _digest(docs: DataFrame) -> Column:
     """What equal texts have in common: the SHA-256 of the text with A-Z in lower case, null as empty."""
-    return F.unhex(F.sha2(lower_ascii(F.coalesce(docs["text"], F.lit(""))).cast("binary"), 256))
+    return F.unhex(F.sha2(normalised(docs["text"]), 256))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
