@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from marketlake.model import PROBLEM_TYPE, RAW_SCHEMAS, TABLES, column_names, ddl
 from marketlake.operators.geo import prefix_centroids
-from marketlake.operators.keys import assert_key
+from marketlake.operators.keys import Exceptions, assert_key
 from marketlake.plans import loads as L
 from marketlake.plans.warehouse import CENTROIDS, CHILD_TABLES, CUSTOMER_RECORDS, new_version, publish
 from marketlake.sources import fs
@@ -64,14 +64,15 @@ class Arrivals:
         """Write a batch's rows by their fate and note where they are."""
         parents = {t: self.read(t, state=state) for t in TABLES}
         parents[CUSTOMER_RECORDS] = parents["customers"]
-        ann = L.annotate_table(table, {table: raw}, parents).persist(StorageLevel.MEMORY_AND_DISK)
+        exceptions = Exceptions()
+        ann = L.annotate_table(table, {table: raw}, parents, exceptions=exceptions).persist(StorageLevel.MEMORY_AND_DISK)
         fate, base = F.col(L.FATE), f"{self.folder}/{table}/{uuid.uuid4().hex}"
         # repeated records of a person still tell whose their orders are
         admitted = ann.where(fate.isin(L.LOADED, L.DUPLICATE) if table == "customers" else fate == L.LOADED)
         parts = {
             ROWS: admitted.select(*column_names(table), SEQ),
-            QUARANTINE: raw.join(ann.where(fate == L.INVALID).select(SEQ, L.PROBLEMS), SEQ),
-            WAITING: raw.join(ann.where(fate == L.ORPHAN).select(SEQ), SEQ, "left_semi"),
+            QUARANTINE: ann.where(fate == L.INVALID).select(SEQ, f"{L.RAW}.*", L.PROBLEMS),
+            WAITING: L.orphaned_raw(ann),
         }
         counts = {r[L.FATE]: r["count"] for r in ann.groupBy(L.FATE).count().collect()}
         held = {ROWS: counts.get(L.LOADED, 0) + counts.get(L.DUPLICATE, 0), QUARANTINE: counts.get(L.INVALID, 0), WAITING: counts.get(L.ORPHAN, 0)}
@@ -80,6 +81,7 @@ class Arrivals:
                 rows.write.parquet(f"{base}/{kind}")
                 state[kind].setdefault(table, []).append(f"{base}/{kind}")
         ann.unpersist()
+        exceptions.release()
 
     def add_batch(self, table: str, raw: DataFrame, number: int) -> None:
         """Take in one batch of a table's stream; one that is already part of the state is left out."""

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.model import RAW_NAME, RAW_SCHEMAS, TABLES
-from marketlake.operators.keys import KeyCheckError
-from marketlake.plans import integrity, reports, storage
+from marketlake.operators.keys import Exceptions, KeyCheckError, assert_key
+from marketlake.plans import integrity, loads, reports, storage
 from marketlake.plans.warehouse import Warehouse, audit_from_annotations, current_manifest, load_all, stored_quarantine
 from marketlake.sources.csv import read_csv_extract
+from marketlake.sources.extracts import read_extracts
 
 T0 = dt.datetime(2017, 3, 1, 10, 0, 0)
 
@@ -244,3 +245,34 @@ def test_increment_skips_reviews_whose_first_row_was_quarantined(spark, odd):
     load_all(spark, folders["first"], root)
     storage.incremental_load(spark, folders["second"], root)
     assert Warehouse.read(spark, root)["reviews"].count() == Warehouse.from_extracts(spark, folders["both"])["reviews"].count() == 0
+
+
+@pytest.mark.parametrize("most", [0, 300_000])
+def test_whole_rows_stay_in_place_if_few_keys_break_a_rule(spark, wh, monkeypatch, most):
+    w, src = wh
+    monkeypatch.setattr(Exceptions, "MOST", most)
+    raw = read_extracts(spark, src)
+    parents = {t: w[t] for t in w}
+    for t in ("customers", "products", "orders", "order_items", "payments", "reviews"):
+        exceptions = Exceptions()
+        ann = loads.annotate_table(t, raw, parents, exceptions=exceptions)
+        joins = [line for line in ann._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join LeftOuter" in line]
+        assert joins and (most == 0 or all("strategy=broadcast" in line for line in joins))
+        columns = [c for c in ann.columns if c != loads.RAW]
+        assert sorted(map(str, ann.select(columns).collect())) == sorted(map(str, w.annotated[t].select(columns).collect()))
+        exceptions.release()
+
+
+def test_rows_left_out_keep_their_raw_values(spark, wh):
+    w, _ = wh
+    orphan = loads.orphaned_raw(w.annotated["reviews"]).first()
+    assert (orphan.review_id, orphan.order_id, orphan.review_comment_message) == ("r1", "o3", "ignored")
+    assert loads.quarantined_raw(w.annotated["customers"]).first().customer_zip_code_prefix == "123456"
+
+
+def test_key_check_names_repeated_and_missing_keys(spark):
+    rows = lambda *keys: spark.createDataFrame(keys, "a string, b int")
+    assert_key(rows(("x", 1), ("x", 2), ("y", 1)), ["a", "b"], "t")
+    for bad in (("x", 1), (None, 1), ("x", None)):
+        with pytest.raises(KeyCheckError, match="repeats or is NULL"):
+            assert_key(rows(("x", 1), ("y", 2), bad), ["a", "b"], "t")
