@@ -125,3 +125,13 @@ def test_increments_repeat_safely_and_outlive_a_reload(spark, odd):
     load_all(spark, odd, root)
     after = {t: Warehouse.read(spark, root)[t].count() for t in TABLES}
     assert after == {**first, "geolocation": 3 * first["geolocation"]}
+
+
+def test_equal_tables_are_told_by_hashes_in_one_shuffle(spark):
+    rows = [(1, "a"), (1, "a"), (2, None), (None, "a")]
+    table = lambda rows: spark.createDataFrame(rows, "n int, text string")
+    same = storage.multiset_equal(table(rows), table(rows[::-1]))
+    assert same.first().equal
+    assert same._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
+    for other in (rows[1:], [*rows[1:], (2, None)], [*rows[:3], (3, "a")]):
+        assert not storage.multiset_equal(table(rows), table(other)).first().equal
