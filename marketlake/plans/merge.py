@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from marketlake.model import PRIMARY_KEYS, column_names
 from marketlake.operators.keys import assert_key, row_hashes
 from marketlake.plans.warehouse import CUSTOMER_RECORDS, current_manifest, left_out, load_into, publish, read_table, source_fingerprint
+from marketlake.sources.fs import write_rows
 
 INSERTED, UPDATED, DELETED, UNCHANGED = CHANGES = ("inserted", "updated", "deleted", "unchanged")
 
@@ -65,7 +66,7 @@ def merge_keyed(spark: SparkSession, table: str, rows: DataFrame, paths: list[st
             touched.add(r["_file"])
     if counts[INSERTED] or touched:
         moved = F.col("_change").isin(INSERTED, UPDATED) | (F.col("_change") == UNCHANGED) & F.col("_file").isin(list(touched))
-        met.where(moved).select(columns).write.parquet(folder)
+        write_rows(met.where(moved).select(columns), folder)
         paths = [*_untouched(spark, table, paths, set(map(_spelt, touched))), folder]
     met.unpersist()
     return paths, counts
@@ -80,10 +81,10 @@ def merge_unkeyed(spark: SparkSession, table: str, rows: DataFrame, paths: list[
     inserted, deleted, unchanged = per_row.agg(
         total(F.greatest(F.col("new") - F.col("old"), F.lit(0))), total(F.greatest(F.col("old") - F.col("new"), F.lit(0))), total(F.least("old", "new"))).first()
     if deleted:
-        rows.write.parquet(folder)
+        write_rows(rows, folder)
         paths = [folder]
     elif inserted:
-        rows.exceptAll(stored).write.parquet(folder)
+        write_rows(rows.exceptAll(stored), folder)
         paths = [*paths, folder]
     return paths, {INSERTED: inserted, UPDATED: 0, DELETED: deleted, UNCHANGED: unchanged}
 

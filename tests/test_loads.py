@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlake.model import RAW_NAME, RAW_SCHEMAS, TABLES
-from marketlake.operators.keys import Exceptions, KeyCheckError, assert_key
+from marketlake.operators.keys import Exceptions, KeyCheckError, assert_key, packed_key
 from marketlake.plans import integrity, loads, reports, storage
 from marketlake.plans.warehouse import Warehouse, audit_from_annotations, current_manifest, load_all, stored_quarantine
+from marketlake.sources import fs
 from marketlake.sources.csv import read_csv_extract
 from marketlake.sources.extracts import read_extracts
 
@@ -276,3 +277,18 @@ def test_key_check_names_repeated_and_missing_keys(spark):
     for bad in (("x", 1), (None, 1), ("x", None)):
         with pytest.raises(KeyCheckError, match="repeats or is NULL"):
             assert_key(rows(("x", 1), ("y", 2), bad), ["a", "b"], "t")
+
+
+def test_packed_keys_are_short_and_differ_as_keys_do(spark):
+    keys = ["0123456789abcdef" * 2, "0123456789ABCDEF" * 2, "abc", "0abc", "", "NA", "é", "\x01", "01", None]
+    rows = spark.createDataFrame([(k,) for k in keys], "k string").select("k", packed_key("k").alias("packed")).collect()
+    assert len({r.packed for r in rows}) == len(keys)
+    assert [r.packed is None for r in rows] == [k is None for k in keys]
+    assert len(rows[0].packed) == 17
+
+
+def test_loaded_ids_take_half_their_length_on_disk(spark):
+    folder = tempfile.mkdtemp(prefix="loads-")
+    ids = spark.range(0, 20_000, 1, 1).select(F.md5(F.col("id").cast("string")).alias("order_id"))
+    fs.write_rows(ids, f"{folder}/ids")
+    assert fs.size_bytes(spark, f"{folder}/ids") < 20_000 * 32 * 0.7
