@@ -137,8 +137,7 @@ class BatchEncoder:
         self.full = model.tokenizer()
         self.words: Tokenizer | None = None
         if model.wordwise and model.escape_spaces and not (model.charsmap or model.strip_spaces):
-            self.words = model.tokenizer()
-            self.words.normalizer = self.words.pre_tokenizer = None
+            self.words = Tokenizer(self.full.model)  # both share one vocabulary in memory
             self.prefix = SPACE * model.dummy_prefix
         # what each piece adds to a text; bytes beyond ASCII are parts of characters and are left to the library
         values = [int(piece[3:-1], 16) if kind == BYTE else -1 for piece, _, kind in model.pieces]
@@ -288,6 +287,7 @@ class SentencePieceCodec:
         ready = self._checked_encoder()
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            encoder: BatchEncoder | None = None
             for batch in batches:
                 encoder = ready(batch.column(1))
                 for at, upto in _portions(batch.column(1)):
@@ -295,6 +295,8 @@ class SentencePieceCodec:
                     ids = _encode(encoder, part.column(1))
                     same = pc.fill_null(pc.equal(_decode(encoder, ids).cast(part.column(1).type), part.column(1)), True)
                     yield pa.RecordBatch.from_arrays([part.column(0), ids, same], names=[id_col, "ids", "round_trip"])
+            if encoder:
+                encoder.forget()  # the worker lives on for other tasks
 
         rows = docs.select(docs[id_col], docs[text_col])
         return rows.mapInArrow(run, f"`{id_col}` {rows.schema[0].dataType.simpleString()}, ids array<int>, round_trip boolean")

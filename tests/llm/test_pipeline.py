@@ -1,5 +1,6 @@
 import os
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -28,3 +29,14 @@ def test_copies_go_where_ids_repeat_or_are_missing(spark, documents):
     assert sorted((str(r.doc_id), r.text.lower()) for r in exact.collect()) == sorted([("1", "a"), ("2", "b"), ("None", "c"), ("3", near), ("3", near + " x"), ("None", near + " y"), ("3", "d")])
     left = corpus_pipeline.drop_near_copies(spark, exact, "").collect()
     assert sorted((str(r.doc_id), r.text.lower()[:3]) for r in left) == [("1", "a"), ("2", "b"), ("3", "d"), ("3", "w0 "), ("None", "c")]
+
+
+def test_long_texts_reach_python_in_small_batches(spark, documents):
+    docs = documents(["long text " * 100_000] * 16).coalesce(1).select("text")
+    corpus_pipeline.drop_exact_copies(spark, documents(["a"]), "")
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"size": [batch.nbytes]})
+
+    assert max(r["size"] for r in docs.mapInArrow(sizes, "size long").collect()) < 2 * corpus_pipeline.BATCH_BYTES
