@@ -101,3 +101,18 @@ def test_seller_clusters_cover_located_sellers(wh):
         sizes[r.cluster_id] = sizes.get(r.cluster_id, 0) + 1
     assert all(sizes[r.cluster_id] == r.cluster_sellers for r in rows)
     assert all(-90 <= r.hub_lat <= 90 and -180 <= r.hub_lng <= 180 and r.km_to_hub >= 0 for r in rows)
+
+
+def test_training_rows_are_joined_once_and_kept_in_few_partitions(spark):
+    from marketlake.plans import models
+
+    class Recorder:
+        def fit(self, rows):
+            self.seen = rows, rows.is_cached, rows.rdd.getNumPartitions(), rows.count()
+            return self
+
+    rows = spark.range(1000).repartition(64).selectExpr("id", "double(id) AS x", "0.0 AS _label")
+    kept, cached, partitions, count = models.fitted(Recorder(), rows, ["x"]).seen
+    assert (cached, count, kept.columns) == (True, 1000, ["x", "_label"])
+    assert partitions <= spark.sparkContext.defaultParallelism
+    assert not kept.is_cached
