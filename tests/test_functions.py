@@ -81,6 +81,12 @@ def test_canonical_city(spark, raw, canon):
     assert df.select(canonical_city(F.col("c")).alias("c")).first().c == canon
 
 
+def test_filters_on_city_names_stay_above_distinct_spellings(spark):
+    spellings = spark.createDataFrame([("A",), ("A",), ("B",)], "c string").distinct()
+    plan = spellings.select(canonical_city("c").alias("name")).filter("name <> 'b'")._jdf.queryExecution().optimizedPlan().toString()
+    assert 0 <= plan.rfind("ArrowEvalPython") < plan.find("Aggregate")
+
+
 def test_means_are_rounded_once_and_prefixes_have_no_line_break(spark):
     from decimal import Decimal
 
